@@ -10,6 +10,7 @@ from oracle import assert_same
 from usagelens.operators import dashboard as D
 from usagelens.operators import elements as E
 from usagelens.operators import facts as FX
+from usagelens.operators import profile as P
 from usagelens.operators import rollups as R
 from usagelens.plans import from_tables as Q
 
@@ -34,6 +35,19 @@ CASES = [
     ("distinct_active_clients_in_range", Q.distinct_active_clients_in_range,
      D.DISTINCT_ACTIVE_CLIENTS_IN_RANGE_SQL, False),
     ("returning_rate_by_country", Q.returning_rate_by_country, D.RETURNING_RATE_BY_COUNTRY_SQL, False),
+    ("corpus_size", Q.corpus_size, P.CORPUS_SIZE_SQL, False),
+    ("record_field_counts", Q.record_field_counts, P.RECORD_FIELD_COUNTS_SQL, False),
+    ("event_category_counts", Q.event_category_counts, P.EVENT_CATEGORY_COUNTS_SQL, False),
+    ("usage_action_counts", Q.usage_action_counts, P.USAGE_ACTION_COUNTS_SQL, False),
+    ("os_key_counts", Q.os_key_counts, P.OS_KEY_COUNTS_SQL, False),
+    ("top_clients", Q.top_clients, P.TOP_CLIENTS_SQL, True),
+    ("distinct_clients", Q.distinct_clients, P.DISTINCT_CLIENTS_SQL, False),
+    ("platform_coverage", Q.platform_coverage, P.PLATFORM_COVERAGE_SQL, False),
+    ("client_time_extent", Q.client_time_extent, P.CLIENT_TIME_EXTENT_SQL, False),
+    ("client_time_histogram", Q.client_time_histogram, P.CLIENT_TIME_HISTOGRAM_SQL, True),
+    ("bad_client_timestamps", Q.bad_client_timestamps, P.BAD_CLIENT_TIMESTAMPS_SQL, False),
+    ("valid_client_timestamps", Q.valid_client_timestamps, P.VALID_CLIENT_TIMESTAMPS_SQL, False),
+    ("sample_log_files", Q.sample_log_files, P.SAMPLE_LOG_FILES_SQL, True),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from usagelens.operators import dashboard as D
 from usagelens.operators import elements as E
 from usagelens.operators import facts as FX
+from usagelens.operators import profile as P
 from usagelens.operators import rollups as R
 from usagelens.plans import etl
 from usagelens.plans.facts import Facts, facts_from_log_records
@@ -125,3 +126,65 @@ def returning_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
     return D.returning_rate_by_country(
         R.daily_users(f.usage, f.summary), R.daily_returned_users(f.usage, f.summary)
     )
+
+
+# ---- raw-log profile -----------------------------------------------------------
+
+def _profile_records(spark: SparkSession, root: str) -> DataFrame:
+    return E.profile_records(_elements(spark, root))
+
+
+def corpus_size(spark: SparkSession, root: str) -> DataFrame:
+    return P.corpus_size(_elements(spark, root))
+
+
+def record_field_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.record_field_counts(_profile_records(spark, root))
+
+
+def event_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.event_category_counts(_profile_records(spark, root))
+
+
+def usage_action_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.usage_action_counts(_profile_records(spark, root))
+
+
+def os_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.os_key_counts(_profile_records(spark, root))
+
+
+def top_clients(spark: SparkSession, root: str) -> DataFrame:
+    return P.top_clients(_profile_records(spark, root))
+
+
+def distinct_clients(spark: SparkSession, root: str) -> DataFrame:
+    return P.distinct_clients(_profile_records(spark, root))
+
+
+def platform_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return P.platform_coverage(_profile_records(spark, root))
+
+
+def client_time_extent(spark: SparkSession, root: str) -> DataFrame:
+    return P.client_time_extent(_profile_records(spark, root))
+
+
+def client_time_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return P.client_time_histogram(spark, _profile_records(spark, root))
+
+
+def bad_client_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    return P.bad_client_timestamps(_profile_records(spark, root))
+
+
+def valid_client_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    return P.valid_client_timestamps(_profile_records(spark, root))
+
+
+def approx_client_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return P.approx_client_time_quantiles(_profile_records(spark, root))
+
+
+def sample_log_files(spark: SparkSession, root: str) -> DataFrame:
+    return P.sample_log_files(_elements(spark, root))
