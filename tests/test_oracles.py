@@ -10,6 +10,8 @@ from oracle import assert_same
 from usagelens.operators import dashboard as D
 from usagelens.operators import elements as E
 from usagelens.operators import facts as FX
+from usagelens.operators import forecast as FC
+from usagelens.operators import requests as RQ
 from usagelens.operators import profile as P
 from usagelens.operators import rollups as R
 from usagelens.plans import from_tables as Q
@@ -48,6 +50,10 @@ CASES = [
     ("bad_client_timestamps", Q.bad_client_timestamps, P.BAD_CLIENT_TIMESTAMPS_SQL, False),
     ("valid_client_timestamps", Q.valid_client_timestamps, P.VALID_CLIENT_TIMESTAMPS_SQL, False),
     ("sample_log_files", Q.sample_log_files, P.SAMPLE_LOG_FILES_SQL, True),
+    ("training_users_table", Q.training_users_table, R.DAILY_USERS_SQL, False),
+    ("segment_training_series", Q.segment_training_series, FC.SEGMENT_TRAINING_SERIES_SQL, False),
+    ("normalised_forecast_requests", Q.normalised_forecast_requests, RQ.NORMALISED_FORECAST_REQUESTS_SQL, False),
+    ("forecast_request_status", Q.forecast_request_status, RQ.FORECAST_REQUEST_STATUS_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -2,75 +2,98 @@
 
 Active means having a usage fact.  A usage fact takes the platforms its
 client reported by summary facts on the same date in the same country, or
-NULL when it reported none.  Both sides are de-duplicated before the join
-(the summary side collapses to one row per join key with its platform set),
-so the join output is unique per (client, date, country, platform) and a
-plain count is an exact distinct count.  A hot client collapses to at most one
-row per date and country in the map-side partial aggregate, which keeps the
-shuffles balanced.
+NULL when it reported none.  Because both fact tables share the key
+(client_id, date, country), that match is computed without a join: keyed
+rows of both tables are unioned and grouped once on the key, collecting the
+(few) reported platforms per client-day.  The partial aggregate runs
+map-side, so a hot client collapses to one row per date and country before
+the shuffle, and every later count is an exact distinct count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagelens.functions import json as J
 from usagelens.operators.facts import FACTS_CTE
 
 KEYS = ["client_id", "date", "country"]
 
 
-def client_days(usage: DataFrame) -> DataFrame:
-    """Distinct (client_id, date, country) of usage facts."""
-    return usage.select(*KEYS).distinct()
+def keyed_activity(usage: DataFrame, summary: DataFrame) -> DataFrame:
+    """(client_id, date, country, used, platform) rows of both fact tables."""
+    u = usage.select(*KEYS, F.lit(True).alias("used"), F.lit(None).cast("string").alias("platform"))
+    s = summary.select(*KEYS, F.lit(False).alias("used"), "platform")
+    return u.unionByName(s)
 
 
-def reported_platforms(summary: DataFrame) -> DataFrame:
-    """One row per (client_id, date, country) with the set of reported platforms."""
-    return (
-        summary.where(F.col("client_id").isNotNull())
-        .groupBy(*KEYS)
-        .agg(F.collect_set("platform").alias("platforms"))
+def keyed_activity_from_records(records: DataFrame) -> DataFrame:
+    """The same keyed rows straight from tolerant records, in one pass.
+
+    A record is used when it yields at least one usage fact, and reports the
+    platform its summary fact would carry."""
+    usage = J.path_text(F.col("events"), "$.usage")
+    open_langs = J.object_keys(J.path_text(usage, "$.fileOpen"))
+    actions = J.object_keys(usage)
+    used = F.exists(
+        F.coalesce(actions, F.array().cast("array<string>")),
+        lambda a: (a != F.lit("fileOpen")) | (F.coalesce(F.size(open_langs), F.lit(0)) > 0),
+    )
+    platform = J.first_key(J.path_text(F.col("events"), "$.PLATFORM.os"))
+    return records.select(*KEYS, used.alias("used"), platform.alias("platform")).where(
+        F.col("used") | F.col("platform").isNotNull()
     )
 
 
-def active_with_platform(usage: DataFrame, summary: DataFrame) -> DataFrame:
-    """Distinct active (client_id, date, country, platform); NULL platform when unreported."""
-    joined = client_days(usage).join(reported_platforms(summary), KEYS, "left")
-    return joined.select(
-        *KEYS, F.explode_outer("platforms").alias("platform")
+def active_client_days(keyed: DataFrame) -> DataFrame:
+    """(client_id, date, country, platforms) for every key with usage.
+
+    A NULL key part never matches a summary fact, so such rows get no platform."""
+    grouped = keyed.groupBy(*KEYS).agg(
+        F.bool_or("used").alias("used"), F.collect_set("platform").alias("platforms")
+    )
+    any_null: Column = F.col("client_id").isNull() | F.col("date").isNull() | F.col("country").isNull()
+    return grouped.where("used").select(
+        *KEYS,
+        F.when(any_null, F.array().cast("array<string>")).otherwise(F.col("platforms")).alias("platforms"),
     )
 
 
+def active_with_platform(active_days: DataFrame) -> DataFrame:
+    """Distinct active (client_id, date, country, platform) from active_client_days;
+    NULL platform when unreported."""
+    return active_days.select(*KEYS, F.explode_outer("platforms").alias("platform"))
+
+
 def _count_users(active: DataFrame, keys: list[str], name: str) -> DataFrame:
     return active.groupBy(*keys).agg(F.count("client_id").alias(name))
 
 
-def daily_users(usage: DataFrame, summary: DataFrame) -> DataFrame:
-    """Distinct active clients per (date, platform, country)."""
-    return _count_users(active_with_platform(usage, summary), ["date", "platform", "country"], "users")
+def daily_users(active_days: DataFrame) -> DataFrame:
+    """Distinct active clients per (date, platform, country), from active_client_days."""
+    return _count_users(active_with_platform(active_days), ["date", "platform", "country"], "users")
 
 
-def returning_active(usage: DataFrame, summary: DataFrame) -> DataFrame:
-    """Rows of active_with_platform whose client had usage on a strictly earlier date.
+def returning_days(active_days: DataFrame) -> DataFrame:
+    """Active client-days whose client had usage on a strictly earlier date.
 
-    First-seen is taken over all history, in any country, before any filter."""
-    days = client_days(usage)
+    First-seen is taken over all history, in any country, before any filter.
+    The window holds one client's active days (one row per date and
+    country), however many records the client sent."""
     first = Window.partitionBy("client_id")
-    returning = (
-        days.where(F.col("client_id").isNotNull())
+    return (
+        active_days.where(F.col("client_id").isNotNull())
         .withColumn("first_date", F.min("date").over(first))
         .where(F.col("date") > F.col("first_date"))
         .drop("first_date")
     )
-    joined = returning.join(reported_platforms(summary), KEYS, "left")
-    return joined.select(*KEYS, F.explode_outer("platforms").alias("platform"))
 
 
-def daily_returned_users(usage: DataFrame, summary: DataFrame) -> DataFrame:
-    """Returning clients per (date, country, platform)."""
+def daily_returned_users(active_days: DataFrame) -> DataFrame:
+    """Returning clients per (date, country, platform), from active_client_days."""
     return _count_users(
-        returning_active(usage, summary), ["date", "country", "platform"], "returned_count"
+        active_with_platform(returning_days(active_days)), ["date", "country", "platform"], "returned_count"
     )
 
 
@@ -88,9 +111,12 @@ def daily_theme_counts(summary: DataFrame) -> DataFrame:
     )
 
 
-def client_first_seen(usage: DataFrame) -> DataFrame:
-    """First and last usage dates and number of active days per client."""
-    days = usage.where(F.col("client_id").isNotNull()).select("client_id", "date").distinct()
+def client_first_seen(active_days: DataFrame) -> DataFrame:
+    """First and last usage dates and number of active days per client.
+
+    `active_days` is any table of (client_id, date) usage, such as the usage
+    facts or active_client_days."""
+    days = active_days.where(F.col("client_id").isNotNull()).select("client_id", "date").distinct()
     return days.groupBy("client_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),

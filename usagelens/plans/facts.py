@@ -36,10 +36,22 @@ class Rollups:
     theme: DataFrame
 
 
-def rollups_from_facts(facts: Facts) -> Rollups:
+def active_days_from_facts(facts: Facts) -> DataFrame:
+    """Active client-days with their reported platforms, from the fact tables."""
+    return R.active_client_days(R.keyed_activity(facts.usage, facts.summary))
+
+
+def active_days_from_log_records(log_records: DataFrame) -> DataFrame:
+    """Active client-days with their reported platforms, in one pass over the raw log."""
+    records = E.tolerant_records(E.distinct_elements(log_records))
+    return R.active_client_days(R.keyed_activity_from_records(records))
+
+
+def rollups_from_facts(facts: Facts, active_days: DataFrame | None = None) -> Rollups:
+    active_days = active_days_from_facts(facts) if active_days is None else active_days
     return Rollups(
-        users=R.daily_users(facts.usage, facts.summary),
-        returned_users=R.daily_returned_users(facts.usage, facts.summary),
+        users=R.daily_users(active_days),
+        returned_users=R.daily_returned_users(active_days),
         event_metrics=R.daily_event_metrics(facts.usage),
         theme=R.daily_theme_counts(facts.summary),
     )

@@ -9,16 +9,23 @@ default parameters here; the operator functions take the others.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelens.operators import dashboard as D
+from usagelens.operators import forecast as FC
+from usagelens.operators import requests as RQ
 from usagelens.operators import elements as E
 from usagelens.operators import facts as FX
 from usagelens.operators import profile as P
 from usagelens.operators import rollups as R
-from usagelens.plans import etl
-from usagelens.plans.facts import Facts, facts_from_log_records
+from usagelens.plans import etl, forecast_job
+from usagelens.plans.facts import Facts, active_days_from_log_records, facts_from_log_records
 from usagelens.session import new_output_dir
+from usagelens.sources import predictions as PR
+from usagelens.sources import tables
 from usagelens.sources.log_table import read_log_records, read_table
 
 
@@ -56,14 +63,16 @@ def bad_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- rollups -----------------------------------------------------------------
 
+def _active_days(spark: SparkSession, root: str) -> DataFrame:
+    return active_days_from_log_records(read_log_records(spark, root))
+
+
 def daily_users(spark: SparkSession, root: str) -> DataFrame:
-    f = _facts(spark, root)
-    return R.daily_users(f.usage, f.summary)
+    return R.daily_users(_active_days(spark, root))
 
 
 def daily_returned_users(spark: SparkSession, root: str) -> DataFrame:
-    f = _facts(spark, root)
-    return R.daily_returned_users(f.usage, f.summary)
+    return R.daily_returned_users(_active_days(spark, root))
 
 
 def daily_event_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +84,7 @@ def daily_theme_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_first_seen(spark: SparkSession, root: str) -> DataFrame:
-    return R.client_first_seen(_facts(spark, root).usage)
+    return R.client_first_seen(_active_days(spark, root))
 
 
 # ---- dashboard ---------------------------------------------------------------
@@ -117,15 +126,12 @@ def theme_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_active_clients_in_range(spark: SparkSession, root: str) -> DataFrame:
-    f = _facts(spark, root)
-    return D.distinct_active_clients_in_range(R.active_with_platform(f.usage, f.summary))
+    return D.distinct_active_clients_in_range(R.active_with_platform(_active_days(spark, root)))
 
 
 def returning_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
-    f = _facts(spark, root)
-    return D.returning_rate_by_country(
-        R.daily_users(f.usage, f.summary), R.daily_returned_users(f.usage, f.summary)
-    )
+    active_days = _active_days(spark, root)
+    return D.returning_rate_by_country(R.daily_users(active_days), R.daily_returned_users(active_days))
 
 
 # ---- raw-log profile -----------------------------------------------------------
@@ -188,3 +194,67 @@ def approx_client_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_log_files(spark: SparkSession, root: str) -> DataFrame:
     return P.sample_log_files(_elements(spark, root))
+
+
+# ---- forecasts ---------------------------------------------------------------
+
+def training_users_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily users rollup as the unpartitioned training table and read it back."""
+    path = tables.write_training_table(daily_users(spark, root), f"{new_output_dir(spark, 'training')}/users")
+    return spark.read.parquet(path)
+
+
+def segment_training_series(spark: SparkSession, root: str) -> DataFrame:
+    return FC.training_series(daily_users(spark, root))
+
+
+def segment_forecast(spark: SparkSession, root: str, platform: str = "None", country: str = "None") -> DataFrame:
+    """Fit one segment (all users by default) from the training table and read its rows back."""
+    training = f"{new_output_dir(spark, 'training')}/users"
+    tables.write_training_table(daily_users(spark, root), training)
+    out = new_output_dir(spark, "predictions")
+    forecast_job.run_segment(spark, training, out, platform, country)
+    return PR.read_predictions(spark, out).where(
+        (F.col("platform") == platform) & (F.col("country") == country)
+    )
+
+
+def _stored_predictions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    training = training_users_table(spark, root)
+    out = new_output_dir(spark, "predictions")
+    forecast_job.run_all_segments(spark, training, out, table=table)
+    return PR.read_predictions(spark, out)
+
+
+def forecast_all_segments(spark: SparkSession, root: str) -> DataFrame:
+    return _stored_predictions(spark, root)
+
+
+def segment_train_r2(spark: SparkSession, root: str) -> DataFrame:
+    return FC.train_r2(_stored_predictions(spark, root))
+
+
+def forecast_series(spark: SparkSession, root: str) -> DataFrame:
+    return FC.forecast_series(_stored_predictions(spark, root))
+
+
+def refresh_prediction_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Store all segments, refresh the catalogued partitions and list them."""
+    table = f"user_predictions_{uuid.uuid4().hex[:8]}"
+    _stored_predictions(spark, root, table=table)
+    return PR.listed_partitions(spark, table)
+
+
+# ---- forecast requests ---------------------------------------------------------
+
+def normalised_forecast_requests(spark: SparkSession, root: str) -> DataFrame:
+    return RQ.normalised_requests(read_table(spark, root, "forecast_requests"))
+
+
+def forecast_request_status(spark: SparkSession, root: str) -> DataFrame:
+    return RQ.request_status(read_table(spark, root, "forecast_requests"),
+                             read_table(spark, root, "forecast_responses"))
+
+
+def missing_forecast_segments(spark: SparkSession, root: str) -> DataFrame:
+    return RQ.missing_segments(read_table(spark, root, "forecast_requests"), _stored_predictions(spark, root))

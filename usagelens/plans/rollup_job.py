@@ -7,9 +7,10 @@ job fails when a folder already exists.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
-from usagelens.plans.facts import Facts, rollups_from_facts
+from usagelens.plans.facts import Facts, active_days_from_facts, rollups_from_facts
 from usagelens.sources import tables
 
 ROLLUP_FOLDERS = {
@@ -21,12 +22,19 @@ ROLLUP_FOLDERS = {
 
 
 def run_rollups(spark: SparkSession, facts: Facts, output_uri: str) -> dict[str, str]:
-    """Write the four rollups under `output_uri` (a path or object-store URI)."""
-    r = rollups_from_facts(facts)
-    out = {}
-    for name, folder in ROLLUP_FOLDERS.items():
-        out[name] = tables.write_rollup(getattr(r, name), f"{output_uri.rstrip('/')}/{folder}")
-    return out
+    """Write the four rollups under `output_uri` (a path or object-store URI).
+
+    The active client-days feed both user rollups, so they are computed once
+    and kept for the second write."""
+    active_days = active_days_from_facts(facts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        r = rollups_from_facts(facts, active_days)
+        out = {}
+        for name, folder in ROLLUP_FOLDERS.items():
+            out[name] = tables.write_rollup(getattr(r, name), f"{output_uri.rstrip('/')}/{folder}")
+        return out
+    finally:
+        active_days.unpersist()
 
 
 def read_facts(spark: SparkSession, root: str) -> Facts:
