@@ -37,10 +37,13 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        .config("spark.sql.adaptive.localShuffleReader.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", f"{scratch}/shared")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}/derby")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}/derby -Xms6g -XX:+AlwaysPreTouch")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -35,6 +35,7 @@ RECORD_FIELDS_DDL = (
 PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
 
 GEO_DDL = "struct<continent: string, country: string, city: string>"
+GEO_PARSE_DDL = f"struct<continent: string, country: string, city: string, {CORRUPT_FIELD}: string>"
 
 _JSON_SCALAR = (
     r'^\s*(null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'
@@ -73,17 +74,43 @@ def first_key(json_text: Column) -> Column:
     return F.get(F.json_object_keys(json_text), 0)
 
 
-def geo_field(parsed: Column, field: str) -> Column:
-    """continent, country or city from `geolocation`, else `geoLocation`, else ''.
+# The fields the fact tables read, in one parse: locations as structs, the
+# event categories down to the maps whose keys carry the data.  Map keys keep
+# document order and repeats.  A branch of the wrong JSON type becomes NULL
+# on its own (partial results) while its siblings still parse.
+_GEO = "struct<continent: string, country: string, city: string>"
+_EVENTS = (
+    "struct<usage: map<string, string>, PLATFORM: struct<os: map<string, string>>, "
+    "THEMES: struct<editorTheme: map<string, string>>>"
+)
+FACT_RECORD_DDL = (
+    f"struct<uuid: string, unixTimestampUTC: string, geolocation: {_GEO}, geoLocation: {_GEO}, "
+    f"events: {_EVENTS}>"
+)
+FACT_RECORD_FIELDS_DDL = (
+    f"struct<uuid: string, unixTimestampUTC: string, geo_lower: {_GEO}, geo_camel: {_GEO}, "
+    f"events: {_EVENTS}>"
+)
+
+
+def parse_fact_record(text: Column) -> Column:
+    """Parse a record for the fact tables (see FACT_RECORD_DDL)."""
+    return F.from_json(text, FACT_RECORD_DDL, {"allowSingleQuotes": "false"}).cast(FACT_RECORD_FIELDS_DDL)
+
+
+def map_key_set(m: Column) -> Column:
+    """Keys of a parsed JSON object in document order, each once."""
+    return F.array_distinct(F.map_keys(m))
+
+
+def nested_keys(json_text: Column) -> Column:
+    """Distinct keys, in document order, of a JSON object held as text."""
+    return map_key_set(F.from_json(json_text, "map<string, string>"))
+
 
-    A spelling counts only when it holds an object; a missing field is ''."""
-    g1 = parsed["geo_lower"]
-    g2 = parsed["geo_camel"]
-    chosen = (
-        F.when(F.json_object_keys(g1).isNotNull(), g1)
-        .when(F.json_object_keys(g2).isNotNull(), g2)
-    )
-    return F.coalesce(F.from_json(chosen, GEO_DDL)[field], F.lit(""))
+def geo_value(geo: Column, field: str) -> Column:
+    """continent, country or city of a location struct; '' when missing."""
+    return F.coalesce(geo[field], F.lit(""))
 
 
 def integer_value(text: Column) -> Column:

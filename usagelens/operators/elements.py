@@ -23,16 +23,22 @@ _EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"
 
 
 def distinct_elements(log_records: DataFrame) -> DataFrame:
-    """One row per (file_name, pos) with validity flags computed before the shuffle.
+    """One row per (file_name, pos) with validity flags.
+
+    The flags come from a light parse (no values are built) before the
+    de-duplicating aggregate, so they travel through the shuffle as plain
+    columns and no later filter re-evaluates the parse.
 
     Columns: file_name, server_ms, pos, record, is_object, is_valid."""
-    light = F.from_json(F.col("record"), f"struct<{J.CORRUPT_FIELD}: string>", J.PARSE_OPTIONS)
-    is_object, is_valid = J.classify(F.col("record"), light)
-    return (
-        log_records.select("file_name", "server_ms", "pos", "record")
-        .dropDuplicates(["file_name", "pos"])
-        .select("*", is_object.alias("is_object"), is_valid.alias("is_valid"))
+    light = log_records.select(
+        "file_name", "server_ms", "pos", "record",
+        F.from_json(F.col("record"), f"struct<{J.CORRUPT_FIELD}: string>", J.PARSE_OPTIONS).alias("light"),
+    )
+    is_object, is_valid = J.classify(F.col("record"), F.col("light"))
+    flagged = light.select(
+        "file_name", "server_ms", "pos", "record", is_object.alias("is_object"), is_valid.alias("is_valid")
     )
+    return flagged.dropDuplicates(["file_name", "pos"])
 
 
 def file_status(elements: DataFrame) -> DataFrame:
@@ -98,32 +104,40 @@ def tolerant_records(elements: DataFrame, clock: str = "server") -> DataFrame:
     """Client records that tolerant ingestion turns into facts.
 
     Whole files are skipped when damaged; with the server clock, also when
-    they have no server time.  Only JSON objects are records.  `date` is the UTC date
-    of the chosen clock and only years after 2014 are kept.
+    they have no server time.  Only JSON objects are records.  `date` is the
+    UTC date of the chosen clock and only years after 2014 are kept.  Each
+    record is parsed once into the fields the facts need; only a fileOpen
+    object is parsed again, for its language keys.
 
-    Columns: file_name, pos, client_id, client_ms, continent, country, events, date."""
+    Columns: file_name, pos, client_id, client_ms, continent, country, city,
+    actions, languages, platform, theme, date."""
     e = with_file_status(elements).where(~F.col("damaged") & F.col("is_object"))
-    e = parsed(e)
-    client_ms = J.integer_value(F.col("p.unixTimestampUTC"))
     if clock == "server":
         e = e.where(~F.col("no_server_time"))
-        ms = F.col("server_ms")
-    elif clock == "client":
-        ms = client_ms
-    else:
+    elif clock != "client":
         raise ValueError(f"clock must be 'server' or 'client', not {clock!r}")
-    date = dates.utc_date(ms)
-    out = e.select(
-        "file_name",
-        "pos",
+    p = e.select("file_name", "pos", "server_ms", J.parse_fact_record(F.col("record")).alias("p"))
+    geo = F.when(F.col("p.geo_lower").isNotNull(), F.col("p.geo_lower")).otherwise(F.col("p.geo_camel"))
+    usage = F.col("p.events.usage")
+    ms = F.col("server_ms") if clock == "server" else J.integer_value(F.col("p.unixTimestampUTC"))
+    # The parsed fields leave through a one-row generator: consumers that
+    # filter on them cannot have the filter pushed below it, which would
+    # re-run the parse inside the filter.
+    fields = F.struct(
         F.col("p.uuid").alias("client_id"),
-        client_ms.alias("client_ms"),
-        J.geo_field(F.col("p"), "continent").alias("continent"),
-        J.geo_field(F.col("p"), "country").alias("country"),
-        F.col("p.events").alias("events"),
-        date.alias("date"),
+        J.integer_value(F.col("p.unixTimestampUTC")).alias("client_ms"),
+        J.geo_value(geo, "continent").alias("continent"),
+        J.geo_value(geo, "country").alias("country"),
+        J.geo_value(geo, "city").alias("city"),
+        J.map_key_set(usage).alias("actions"),
+        J.nested_keys(usage["fileOpen"]).alias("languages"),
+        F.get(F.map_keys(F.col("p.events.PLATFORM.os")), 0).alias("platform"),
+        F.coalesce(F.get(F.map_keys(F.col("p.events.THEMES.editorTheme")), 0), F.lit("")).alias("theme"),
+        dates.utc_date(ms).alias("date"),
+        ms.isNotNull().alias("has_clock"),
     )
-    return out.where(ms.isNotNull() & dates.after_year(F.col("date"), MIN_YEAR_EXCLUSIVE))
+    out = p.select("file_name", "pos", F.inline(F.array(fields)))
+    return out.where(F.col("has_clock") & dates.after_year(F.col("date"), MIN_YEAR_EXCLUSIVE)).drop("has_clock")
 
 
 def profile_elements(elements: DataFrame) -> DataFrame:

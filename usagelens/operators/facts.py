@@ -46,7 +46,6 @@ USAGE_COLUMNS = [f.name for f in USAGE_SCHEMA.fields]
 SUMMARY_COLUMNS = [f.name for f in SUMMARY_SCHEMA.fields]
 
 FILE_OPEN = "fileOpen"
-THEME_PATH = "$.THEMES.editorTheme"
 
 
 def _element_id(*parts) -> F.Column:
@@ -57,30 +56,31 @@ def _element_id(*parts) -> F.Column:
 
 
 def usage_facts(records: DataFrame) -> DataFrame:
-    """Usage facts of tolerant records (see operators.elements.tolerant_records)."""
-    usage = J.path_text(F.col("events"), "$.usage")
-    languages = F.coalesce(
-        J.object_keys(J.path_text(usage, f"$.{FILE_OPEN}")), F.array().cast("array<string>")
+    """Usage facts of tolerant records (see operators.elements.tolerant_records).
+
+    Two generators, no higher-order functions: one row per action, then for
+    fileOpen one row per language and for other actions a single row with
+    language ''.  Everything stays in generated code and each record's
+    fields are computed once."""
+    per_action = records.select(
+        "file_name", "pos", "client_id", "continent", "country", "date", "languages",
+        F.explode("actions").alias("usage_type"),
     )
-    pairs = F.flatten(
-        F.transform(
-            J.object_keys(usage),
-            lambda action: F.when(
-                action == F.lit(FILE_OPEN),
-                F.transform(languages, lambda lang: F.struct(action.alias("a"), lang.alias("l"))),
-            ).otherwise(F.array(F.struct(action.alias("a"), F.lit("").alias("l")))),
-        )
+    language_list = F.when(
+        F.col("usage_type") == F.lit(FILE_OPEN),
+        F.coalesce(F.col("languages"), F.array().cast("array<string>")),
+    ).otherwise(F.array(F.lit("")))
+    per_fact = per_action.select(
+        "file_name", "pos", "client_id", "continent", "country", "date", "usage_type",
+        F.explode(language_list).alias("language"),
     )
-    exploded = records.select(
-        "file_name", "pos", "client_id", "continent", "country", "date",
-        F.explode(pairs).alias("fact"),
-    )
-    lang_len = F.length("fact.l")
-    return exploded.select(
-        _element_id(F.length("fact.a"), F.col("fact.a"), lang_len, F.col("fact.l")).alias("row_id"),
+    return per_fact.select(
+        _element_id(F.length("usage_type"), F.col("usage_type"), F.length("language"), F.col("language")).alias(
+            "row_id"
+        ),
         "client_id",
-        F.col("fact.a").alias("usage_type"),
-        F.col("fact.l").alias("language"),
+        "usage_type",
+        "language",
         "continent",
         "country",
         "date",
@@ -89,19 +89,14 @@ def usage_facts(records: DataFrame) -> DataFrame:
 
 def summary_facts(records: DataFrame) -> DataFrame:
     """Summary facts of tolerant records: records whose os object has a key."""
-    platform = J.first_key(J.path_text(F.col("events"), "$.PLATFORM.os"))
-    theme = F.coalesce(J.first_key(J.path_text(F.col("events"), THEME_PATH)), F.lit(""))
-    return (
-        records.select(
-            _element_id().alias("row_id"),
-            "client_id",
-            platform.alias("platform"),
-            theme.alias("theme"),
-            "continent",
-            "country",
-            "date",
-        )
-        .where(F.col("platform").isNotNull())
+    return records.where(F.col("platform").isNotNull()).select(
+        _element_id().alias("row_id"),
+        "client_id",
+        "platform",
+        "theme",
+        "continent",
+        "country",
+        "date",
     )
 
 

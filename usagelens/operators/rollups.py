@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagelens.functions import json as J
 from usagelens.operators.facts import FACTS_CTE
 
 KEYS = ["client_id", "date", "country"]
@@ -31,19 +30,15 @@ def keyed_activity(usage: DataFrame, summary: DataFrame) -> DataFrame:
 def keyed_activity_from_records(records: DataFrame) -> DataFrame:
     """The same keyed rows straight from tolerant records, in one pass.
 
-    A record is used when it yields at least one usage fact, and reports the
+    A record is used when it yields at least one usage fact: an action other
+    than fileOpen, or fileOpen with at least one language.  It reports the
     platform its summary fact would carry."""
-    usage = J.path_text(F.col("events"), "$.usage")
-    open_langs = J.object_keys(J.path_text(usage, "$.fileOpen"))
-    actions = J.object_keys(usage)
-    used = F.exists(
-        F.coalesce(actions, F.array().cast("array<string>")),
-        lambda a: (a != F.lit("fileOpen")) | (F.coalesce(F.size(open_langs), F.lit(0)) > 0),
-    )
-    platform = J.first_key(J.path_text(F.col("events"), "$.PLATFORM.os"))
-    return records.select(*KEYS, used.alias("used"), platform.alias("platform")).where(
-        F.col("used") | F.col("platform").isNotNull()
+    actions = F.coalesce(F.col("actions"), F.array().cast("array<string>"))
+    n_languages = F.coalesce(F.size(F.col("languages")), F.lit(0))
+    used = (F.size(F.array_remove(actions, "fileOpen")) > 0) | (
+        F.array_contains(actions, "fileOpen") & (n_languages > 0)
     )
+    return records.select(*KEYS, used.alias("used"), "platform")
 
 
 def active_client_days(keyed: DataFrame) -> DataFrame:
