@@ -11,6 +11,8 @@ from usagelens.operators import dashboard as D
 from usagelens.operators import elements as E
 from usagelens.operators import facts as FX
 from usagelens.operators import forecast as FC
+from usagelens.operators import geo as GEO
+from usagelens.operators import insights as INS
 from usagelens.operators import requests as RQ
 from usagelens.operators import profile as P
 from usagelens.operators import rollups as R
@@ -54,6 +56,11 @@ CASES = [
     ("segment_training_series", Q.segment_training_series, FC.SEGMENT_TRAINING_SERIES_SQL, False),
     ("normalised_forecast_requests", Q.normalised_forecast_requests, RQ.NORMALISED_FORECAST_REQUESTS_SQL, False),
     ("forecast_request_status", Q.forecast_request_status, RQ.FORECAST_REQUEST_STATUS_SQL, False),
+    ("geolocate_ips", Q.geolocate_ips, GEO.GEOLOCATE_IPS_SQL, False),
+    ("anonymise_records", Q.anonymise_records, GEO.ANONYMISE_RECORDS_SQL, False),
+    ("weekly_active_clients", Q.weekly_active_clients, INS.WEEKLY_ACTIVE_CLIENTS_SQL, False),
+    ("live_preview_adoption", Q.live_preview_adoption, INS.LIVE_PREVIEW_ADOPTION_SQL, False),
+    ("duplicate_upload_report", Q.duplicate_upload_report, INS.DUPLICATE_UPLOAD_REPORT_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

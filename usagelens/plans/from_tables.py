@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from usagelens.operators import dashboard as D
 from usagelens.operators import forecast as FC
+from usagelens.operators import geo as GEO
+from usagelens.operators import insights as INS
 from usagelens.operators import requests as RQ
 from usagelens.operators import elements as E
 from usagelens.operators import facts as FX
@@ -258,3 +260,45 @@ def forecast_request_status(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_forecast_segments(spark: SparkSession, root: str) -> DataFrame:
     return RQ.missing_segments(read_table(spark, root, "forecast_requests"), _stored_predictions(spark, root))
+
+
+# ---- IP geolocation --------------------------------------------------------------
+
+def geolocate_ips(spark: SparkSession, root: str) -> DataFrame:
+    return GEO.geolocate_ips(_elements(spark, root), read_table(spark, root, "ip_ranges"))
+
+
+def anonymise_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write anonymised elements to a fresh folder; return the located elements."""
+    out = new_output_dir(spark, "anonymised")
+    anon = GEO.anonymise(_elements(spark, root), read_table(spark, root, "ip_ranges"))
+    tables.write_report(anon.select("file_name", "server_ms", "pos", "record"), out)
+    written = spark.read.parquet(out)
+    located = anon.where(F.col("located")).select("file_name", "pos", "continent", "country", "city")
+    return located.join(written.select("file_name", "pos"), ["file_name", "pos"], "left_semi")
+
+
+# ---- insights ------------------------------------------------------------------
+
+def weekly_active_clients(spark: SparkSession, root: str) -> DataFrame:
+    return INS.weekly_active_clients(_facts(spark, root).usage)
+
+
+def live_preview_adoption(spark: SparkSession, root: str) -> DataFrame:
+    return INS.live_preview_adoption(_facts(spark, root).usage)
+
+
+def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
+    return INS.approx_daily_users(_facts(spark, root).usage)
+
+
+def approx_distinct_clients_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return INS.approx_distinct_clients_by_country(_facts(spark, root).usage)
+
+
+def approx_top_languages(spark: SparkSession, root: str) -> DataFrame:
+    return INS.approx_top_languages(_facts(spark, root).usage)
+
+
+def duplicate_upload_report(spark: SparkSession, root: str) -> DataFrame:
+    return INS.duplicate_uploads(_elements(spark, root))
