@@ -31,8 +31,8 @@ def parse_request_date(text: Column) -> Column:
     """Date of a filter value written as YYYY-MM-DD or MM/DD/YYYY; NULL when neither."""
     t = F.trim(text)
     return F.coalesce(
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd"))),
-        F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, F.lit("MM/dd/yyyy"))),
+        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd")),
+        F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, "MM/dd/yyyy")),
     )
 
 

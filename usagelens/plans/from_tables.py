@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.operators import batch as BATCH
 from usagelens.operators import dashboard as D
 from usagelens.operators import forecast as FC
 from usagelens.operators import geo as GEO
@@ -302,3 +303,18 @@ def approx_top_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_upload_report(spark: SparkSession, root: str) -> DataFrame:
     return INS.duplicate_uploads(_elements(spark, root))
+
+
+# ---- dashboard request batch -------------------------------------------------------
+
+def dashboard_request_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged dashboard request; forecasts come from the stored predictions."""
+    active_days = _active_days(spark, root)
+    return BATCH.answer_requests(
+        read_table(spark, root, "dashboard_requests"),
+        R.daily_users(active_days),
+        R.daily_returned_users(active_days),
+        R.daily_event_metrics(_facts(spark, root).usage),
+        read_table(spark, root, "country_codes"),
+        _stored_predictions(spark, root),
+    )
