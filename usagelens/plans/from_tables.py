@@ -318,3 +318,19 @@ def dashboard_request_batch(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "country_codes"),
         _stored_predictions(spark, root),
     )
+
+
+# ---- streaming forecast worker -----------------------------------------------------
+
+def forecast_request_worker(spark: SparkSession, root: str) -> DataFrame:
+    """Serve the request table as a stream; return the predictions of the requested segments."""
+    from usagelens.streaming import forecast_worker as FW
+
+    base = new_output_dir(spark, "worker")
+    training = f"{base}/training"
+    tables.write_training_table(daily_users(spark, root), training)
+    query = FW.start_worker(spark, FW.request_stream(spark, root), training, f"{base}/predictions",
+                            f"{base}/completions", f"{base}/checkpoint")
+    query.awaitTermination()
+    requested = RQ.requested_segments(read_table(spark, root, "forecast_requests"))
+    return PR.read_predictions(spark, f"{base}/predictions").join(requested, ["platform", "country"], "left_semi")
