@@ -81,6 +81,7 @@ def test_short_and_constant_series(spark):
 
 def test_prediction_store_keeps_labels_and_other_segments(spark, tmp_path):
     root = str(tmp_path / "predictions")
+    # made up for the test: one prediction row per label pair and type
     rows = [(dt.date(2022, 6, 1), 273, 4, 4.5, p, c, t)
             for p, c in [("None", "None"), ("null", ""), ("win", "United States")] for t in ("train", "test")]
     df = spark.createDataFrame(rows, "date date, day int, users bigint, prediction double, platform string, "

@@ -105,7 +105,10 @@ def duplicate_uploads(elements: DataFrame) -> DataFrame:
     firsts = candidates.withColumn("first_name", F.min("file_name").over(w))
     elems = elements.select("file_name", "pos", "record")
     mine = firsts.join(elems, "file_name")
-    theirs = elems.select(F.col("file_name").alias("first_name"), "pos", F.col("record").alias("first_record"))
+    first_names = firsts.select(F.col("first_name").alias("file_name")).distinct()
+    theirs = elems.join(first_names, "file_name", "left_semi").select(
+        F.col("file_name").alias("first_name"), "pos", F.col("record").alias("first_record")
+    )
     compared = mine.join(theirs, ["first_name", "pos"], "left")
     same = compared.groupBy("file_name", "first_name").agg(
         F.bool_and(F.col("first_record").isNotNull() & (F.col("first_record") == F.col("record"))).alias("same")
