@@ -45,22 +45,23 @@ class Powers:
 POWERS = Powers()
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, byte_values: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of the texts data[bounds[i]:bounds[i + 1]], and where each text's words begin.
 
+    Bytes whose value is 0 separate words.
     Long data are read in slices that end at white space or at the end of a text."""
     starts, hashes, at = [], [], int(bounds[0])
     last = int(bounds[-1])
     while at < last:
         end = min(at + SLICE_BYTES, last)
         while end < last:
-            spaces = np.flatnonzero(BYTE_VALUES[data[at:end]] == 0)
+            spaces = np.flatnonzero(byte_values[data[at:end]] == 0)
             cut = max(int(spaces[-1]) + 1 if len(spaces) else 0, int(bounds[np.searchsorted(bounds, end, "right") - 1]) - at)
             if cut > 0:
                 end = at + cut
                 break
             end = min(2 * end - at, last)
-        values = BYTE_VALUES[data[at:end]]
+        values = byte_values[data[at:end]]
         full = values != 0
         begins = full.copy()
         begins[1:] &= ~full[:-1]
@@ -77,18 +78,26 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
 
 
+def hashed_chunks(texts: pa.StringArray, byte_values: np.ndarray = BYTE_VALUES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of runs of texts of bounded size, each with where its texts' words begin."""
+    if not len(texts):
+        return
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
+        yield word_hashes(data, offsets[at : end + 1], byte_values)
+        at = end
+
+
 def shingle_sets(texts: pa.StringArray, words: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, as sorted hashes.
 
     Words are cut at white space and A-Z count as a-z.  A text with fewer
     than `words` words has its whole sequence as one shingle, a text without
     words has none."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
-        hashes, begin = word_hashes(data, offsets[at : end + 1])
+    for hashes, begin in hashed_chunks(texts):
         whole = max(0, len(hashes) - words + 1)
         sums = np.zeros(whole, np.uint64)
         for i in range(words):
@@ -101,7 +110,6 @@ def shingle_sets(texts: pa.StringArray, words: int) -> Iterator[np.ndarray]:
                 yield mixed((hashes[a:b] * PLACES[: b - a]).sum(keepdims=True) + PLACES[-1] * np.uint64(b - a))
             else:
                 yield np.zeros(0, np.uint64)
-        at = end
 
 
 def set_id(shingles: np.ndarray) -> int:
