@@ -7,27 +7,23 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for: adaptive execution re-plans joins from
-# measured sizes (broadcast when a side turns out small), splits skewed
-# partitions and coalesces small ones.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder: spark.checkpoint.dir, else the
-    folder given to SparkContext.setCheckpointDir."""
+    folder given to SparkContext.setCheckpointDir.
+
+    Without either, a session in a single process gets a temporary folder; on
+    a cluster the setting is required, as executors see no local folder."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.split("[")[0] == "local":
+        base = tempfile.mkdtemp(prefix="usagelens-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that materialise data need it")
     return base.rstrip("/")
