@@ -37,10 +37,8 @@ PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes"
 GEO_DDL = "struct<continent: string, country: string, city: string>"
 GEO_PARSE_DDL = f"struct<continent: string, country: string, city: string, {CORRUPT_FIELD}: string>"
 
-_JSON_SCALAR = (
-    r'^\s*(null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'
-    r'|"([^"\\]|\\.)*")\s*$'
-)
+# Closes the array that a text is checked in; read back as the array's last value.
+_END = "end of text"
 
 
 def parse_record(text: Column) -> Column:
@@ -51,11 +49,24 @@ def parse_record(text: Column) -> Column:
     return F.from_json(text, RECORD_DDL, PARSE_OPTIONS).cast(RECORD_FIELDS_DDL)
 
 
-def classify(record: Column, parsed: Column) -> tuple[Column, Column]:
-    """Return (is_object, is_valid) for an element's text and its parsed struct."""
-    is_object = parsed[CORRUPT_FIELD].isNull()
-    is_valid = is_object | record.rlike(_JSON_SCALAR) | F.json_array_length(record).isNotNull()
-    return is_object, is_valid
+def in_array(text: Column) -> Column:
+    """`text` parsed as the first of two values of an array, for `is_json`.
+
+    Spark's parser stops after the first complete value and ignores what
+    follows.  Inside an array, anything after the value is an error."""
+    return F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    )
+
+
+def is_json(checked: Column) -> Column:
+    """Whether the text behind `in_array` is exactly one JSON value."""
+    return F.coalesce((F.size(checked) == 2) & (F.get(checked, F.lit(1)) == _END), F.lit(False))
+
+
+def looks_like_object(text: Column) -> Column:
+    """Whether a JSON text is an object, by its first character."""
+    return text.rlike(r"^\s*\{")
 
 
 def object_keys(json_text: Column) -> Column:
@@ -69,11 +80,6 @@ def path_text(json_text: Column, path: str) -> Column:
     return F.get_json_object(json_text, path)
 
 
-def first_key(json_text: Column) -> Column:
-    """First key of a JSON object in document order; NULL when there is none."""
-    return F.get(F.json_object_keys(json_text), 0)
-
-
 # The fields the fact tables read, in one parse: locations as structs, the
 # event categories down to the maps whose keys carry the data.  Map keys keep
 # document order and repeats.  A branch of the wrong JSON type becomes NULL

@@ -25,18 +25,15 @@ _EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"
 def distinct_elements(log_records: DataFrame) -> DataFrame:
     """One row per (file_name, pos) with validity flags.
 
-    The flags come from a light parse (no values are built) before the
-    de-duplicating aggregate, so they travel through the shuffle as plain
-    columns and no later filter re-evaluates the parse.
+    The flags come from one strict parse before the de-duplicating aggregate,
+    so they travel through the shuffle as plain columns and no later filter
+    re-evaluates the parse.
 
     Columns: file_name, server_ms, pos, record, is_object, is_valid."""
-    light = log_records.select(
+    valid = log_records.select("file_name", "server_ms", "pos", "record", J.is_json(J.in_array(F.col("record"))).alias("is_valid"))
+    flagged = valid.select(
         "file_name", "server_ms", "pos", "record",
-        F.from_json(F.col("record"), f"struct<{J.CORRUPT_FIELD}: string>", J.PARSE_OPTIONS).alias("light"),
-    )
-    is_object, is_valid = J.classify(F.col("record"), F.col("light"))
-    flagged = light.select(
-        "file_name", "server_ms", "pos", "record", is_object.alias("is_object"), is_valid.alias("is_valid")
+        (F.col("is_valid") & J.looks_like_object(F.col("record"))).alias("is_object"), "is_valid",
     )
     return flagged.dropDuplicates(["file_name", "pos"])
 

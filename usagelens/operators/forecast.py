@@ -61,10 +61,16 @@ def last_date(daily_users: DataFrame) -> dt.date | None:
 
 
 def _fitter(horizon_start: dt.date | None, horizon_days: int, degree: int, origin: dt.date):
-    """A self-contained grouped function (numpy and pandas only) for executors."""
+    """A self-contained grouped function for executors.
+
+    The least-squares polynomial is solved and evaluated in whole numbers and
+    fractions: on short series the powers of a day a year ahead magnify any
+    rounding of the coefficients."""
 
     def fit(pdf):
-        import numpy as np
+        from fractions import Fraction
+        from math import lcm
+
         import pandas as pd
 
         cols = ["date", "day", "users", "prediction", "platform", "country", "type"]
@@ -72,25 +78,35 @@ def _fitter(horizon_start: dt.date | None, horizon_days: int, degree: int, origi
         if pdf["date"].nunique() < degree + 1 or horizon_start is None:
             return pd.DataFrame(columns=cols)
         dates = pd.to_datetime(pdf["date"]).dt.date
-        day = np.array([(d - origin).days for d in dates], dtype=np.float64)
-        y = pdf["users"].to_numpy(dtype=np.float64)
-        lo, hi = day.min(), day.max()
-        mid, half = (hi + lo) / 2.0, max((hi - lo) / 2.0, 1.0)
-
-        def design(d):
-            return np.vander((d - mid) / half, degree + 1, increasing=True)
+        day = [(d - origin).days for d in dates]
+        middle = sum(day) // len(day)
+        x, size = [d - middle for d in day], degree + 1
+        powers = [sum(v**k for v in x) for k in range(2 * degree + 1)]
+        rows = [
+            [Fraction(powers[i + j]) for j in range(size)] + [Fraction(sum(int(y) * v**i for v, y in zip(x, pdf["users"])))]
+            for i in range(size)
+        ]
+        for i in range(size):  # the normal equations are positive definite: no pivot is 0
+            rows[i] = [v / rows[i][i] for v in rows[i]]
+            for j in range(size):
+                if j != i:
+                    rows[j] = [a - rows[j][i] * b for a, b in zip(rows[j], rows[i])]
+        common = lcm(*(r[-1].denominator for r in rows))
+        coefficients = [int(r[-1] * common) for r in rows]
+
+        def predicted(days):
+            return [float(Fraction(sum(c * (d - middle) ** k for k, c in enumerate(coefficients)), common)) for d in days]
 
-        coef, *_ = np.linalg.lstsq(design(day), y, rcond=None)
         future = [horizon_start + dt.timedelta(days=i) for i in range(horizon_days + 1)]
-        fday = np.array([(d - origin).days for d in future], dtype=np.float64)
+        fday = [(d - origin).days for d in future]
         label_p, label_c = pdf["platform"].iloc[0], pdf["country"].iloc[0]
         train = pd.DataFrame({
-            "date": list(dates), "day": day.astype("int32"), "users": pdf["users"].astype("int64").to_numpy(),
-            "prediction": design(day) @ coef, "platform": label_p, "country": label_c, "type": "train",
+            "date": list(dates), "day": pd.array(day, dtype="int32"), "users": pdf["users"].astype("int64").to_numpy(),
+            "prediction": predicted(day), "platform": label_p, "country": label_c, "type": "train",
         })
         test = pd.DataFrame({
-            "date": future, "day": fday.astype("int32"), "users": np.zeros(len(future), dtype="int64"),
-            "prediction": design(fday) @ coef, "platform": label_p, "country": label_c, "type": "test",
+            "date": future, "day": pd.array(fday, dtype="int32"), "users": 0,
+            "prediction": predicted(fday), "platform": label_p, "country": label_c, "type": "test",
         })
         return pd.concat([train, test], ignore_index=True)[cols]
 

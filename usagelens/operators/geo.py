@@ -140,27 +140,27 @@ def anonymise(elements: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     """Elements of parsable files with clientIP replaced by a coarse location.
 
     Returns every element of those files (file_name, server_ms, pos, record,
-    continent, country, city, located): elements with a clientIP are
-    rewritten, the others pass unchanged with located = false."""
+    continent, country, city, located): elements with a clientIP field, even a
+    null one, are rewritten; the others pass unchanged with located = false
+    and never meet the ranges."""
     from usagelens.operators.elements import with_file_status
 
     good = with_file_status(elements).where(~F.col("damaged")).select(
         "file_name", "server_ms", "pos", "record", "is_object"
     )
     ipf = F.when(F.col("is_object"), F.from_json(F.col("record"), "struct<clientIP: string>")["clientIP"])
-    with_ip = good.withColumn("client_ip", ipf).withColumn("ip_number", IP.ipv4_number(F.col("client_ip")))
+    has_ip = F.coalesce(F.col("is_object") & F.array_contains(F.json_object_keys("record"), "clientIP"), F.lit(False))
+    with_ip = good.where(has_ip).withColumn("client_ip", ipf).withColumn("ip_number", IP.ipv4_number(F.col("client_ip")))
     located = lookup_ranges(with_ip, ip_ranges)
     rewrite = F.pandas_udf(_record_rewriter(), "string")
-    has_ip = F.col("client_ip").isNotNull()
     cols = ["file_name", "server_ms", "pos", "record", "continent", "country", "city", "located"]
-    rewritten = located.where(has_ip).select(
+    rewritten = located.select(
         "file_name", "server_ms", "pos",
         rewrite("record", "continent", "country", "city").alias("record"),
         "continent", "country", "city", F.lit(True).alias("located"),
     )
-    unchanged = located.where(~has_ip).select(
-        "file_name", "server_ms", "pos", "record", "continent", "country", "city", F.lit(False).alias("located")
-    )
+    nowhere = [F.lit("").alias(c) for c in ("continent", "country", "city")]
+    unchanged = good.where(~has_ip).select("file_name", "server_ms", "pos", "record", *nowhere, F.lit(False).alias("located"))
     return rewritten.select(*cols).unionByName(unchanged.select(*cols))
 
 
@@ -191,7 +191,7 @@ cls AS (SELECT *, json_valid(record) AS ok,
 files AS (SELECT file_name FROM cls GROUP BY file_name HAVING bool_and(ok)),
 ips AS (SELECT c.file_name, c.pos, json_extract_string(c.record, '$.clientIP') AS client_ip
         FROM cls c JOIN files USING (file_name)
-        WHERE c.obj AND json_type(c.record, '$.clientIP') IS NOT NULL AND json_type(c.record, '$.clientIP') <> 'NULL'),
+        WHERE c.obj AND json_type(c.record, '$.clientIP') IS NOT NULL),
 num AS (
   SELECT file_name, pos,
          CASE WHEN regexp_matches(client_ip,

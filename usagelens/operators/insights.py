@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 from usagelens.functions import dates
 from usagelens.operators.rollups import ROLLUPS_CTE
 
-# HyperLogLog++ relative standard deviation; 0.01 keeps estimates within 5%
-# with overwhelming probability.
-HLL_RSD = 0.01
+# Base-two logarithm of a sketch's registers: a standard error below 1%, and
+# exact counts for the small groups that a relative error would hurt most.
+SKETCH_SIZE = 14
 
 
 def weekly_active_clients(usage: DataFrame) -> DataFrame:
-    """(week_start, country, clients): distinct clients per Monday-based week and country."""
+    """(week_start, country, clients): distinct clients per Monday-based week and country.
+
+    Facts without a client id count no client but keep their group, so a group
+    may show 0."""
     return (
-        usage.where(F.col("client_id").isNotNull())
-        .select(dates.week_start(F.col("date")).alias("week_start"), "country", "client_id")
+        usage.select(dates.week_start(F.col("date")).alias("week_start"), "country", "client_id")
         .distinct()
         .groupBy("week_start", "country")
-        .agg(F.count(F.lit(1)).alias("clients"))
+        .agg(F.count("client_id").alias("clients"))
     )
 
 
@@ -45,18 +47,19 @@ def live_preview_adoption(usage: DataFrame) -> DataFrame:
     return counted.withColumn("share", F.try_divide(F.col("preview"), F.col("active")).cast("double"))
 
 
-def approx_daily_users(usage: DataFrame, rsd: float = HLL_RSD) -> DataFrame:
+def _estimate(size: int):
+    """Distinct clients of a group, estimated from one mergeable sketch."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("client_id", size)), F.lit(0)).cast("double")
+
+
+def approx_daily_users(usage: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """(date, country, users_estimate): HyperLogLog estimate of distinct clients."""
-    return usage.groupBy("date", "country").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("users_estimate")
-    )
+    return usage.groupBy("date", "country").agg(_estimate(size).alias("users_estimate"))
 
 
-def approx_distinct_clients_by_country(usage: DataFrame, rsd: float = HLL_RSD) -> DataFrame:
+def approx_distinct_clients_by_country(usage: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """(country, clients_estimate): HyperLogLog estimate over all history."""
-    return usage.groupBy("country").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("clients_estimate")
-    )
+    return usage.groupBy("country").agg(_estimate(size).alias("clients_estimate"))
 
 
 def approx_top_languages(usage: DataFrame, support: float = 0.01) -> DataFrame:
@@ -121,7 +124,7 @@ def duplicate_uploads(elements: DataFrame) -> DataFrame:
 WEEKLY_ACTIVE_CLIENTS_SQL = "WITH " + ROLLUPS_CTE + """
 SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, country,
        CAST(count(DISTINCT client_id) AS BIGINT) AS clients
-FROM usage WHERE client_id IS NOT NULL GROUP BY 1, 2
+FROM usage GROUP BY 1, 2
 """
 
 LIVE_PREVIEW_ADOPTION_SQL = "WITH " + ROLLUPS_CTE + """

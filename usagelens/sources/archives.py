@@ -2,8 +2,9 @@
 
 Archives are read as binary files and unpacked on the executors, one archive
 per row, so the work spreads over the cluster and no archive passes through
-the driver.  A damaged or empty archive yields a report row instead of
-failing the job.
+the driver.  An archive is read to its end before any member leaves it: a
+damaged one yields a report row and no members, and never fails the job.
+Members leave in small batches.
 """
 
 from __future__ import annotations
@@ -26,25 +27,39 @@ def _unpacker():
 
         import pandas as pd
 
+        def members(data):
+            """(name, bytes) of every file in the archive, in order."""
+            if zipfile.is_zipfile(io.BytesIO(data)):
+                with zipfile.ZipFile(io.BytesIO(data)) as archive:
+                    for info in archive.infolist():
+                        if not info.is_dir():
+                            yield info.filename, archive.read(info)
+            else:
+                with tarfile.open(fileobj=io.BytesIO(data), mode="r:*") as archive:
+                    for info in archive:
+                        if info.isfile():
+                            yield info.name, archive.extractfile(info).read()
+
+        def frame(rows):
+            return pd.DataFrame(rows, columns=["archive", "member", "value", "error"])
+
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 data = bytes(content)
                 try:
-                    if zipfile.is_zipfile(io.BytesIO(data)):
-                        with zipfile.ZipFile(io.BytesIO(data)) as zf:
-                            for info in zf.infolist():
-                                if not info.is_dir():
-                                    rows.append((path, info.filename, zf.read(info).decode("utf-8", "replace"), None))
-                    else:
-                        with tarfile.open(fileobj=io.BytesIO(data), mode="r:*") as tf:
-                            for m in tf.getmembers():
-                                if m.isfile():
-                                    text = tf.extractfile(m).read().decode("utf-8", "replace")
-                                    rows.append((path, m.name, text, None))
+                    for _ in members(data):
+                        pass
                 except Exception as exc:  # a damaged archive is reported, not fatal
-                    rows.append((path, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=["archive", "member", "value", "error"])
+                    yield frame([(path, None, None, f"{type(exc).__name__}: {exc}")])
+                    continue
+                rows, held = [], 0
+                for name, text in members(data):
+                    rows.append((path, name, text.decode("utf-8", "replace"), None))
+                    held += len(text)
+                    if held > 8_000_000:
+                        yield frame(rows)
+                        rows, held = [], 0
+                yield frame(rows)
 
     return unpack
 

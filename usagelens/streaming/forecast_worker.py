@@ -2,11 +2,13 @@
 
 Requests arrive as rows (message_id, sent_at, body).  Each micro-batch
 normalises its requests, refits the distinct requested segments from the
-training table, replaces only those segments' prediction folders and appends
+training table, replaces only those segments' prediction folders and writes
 one completion per request (Success or InsufficientData, echoing its JobId).
-The checkpoint records which input was processed, so a restart neither loses
-nor repeats requests; a redelivered request only rewrites the same folders.
-A batch whose fit fails records 'Failed' completions and the stream goes on.
+
+A batch's completions fill a folder of their own, which a repeated batch
+replaces, and a message completed in an earlier batch gets no second one.  An
+error, such as a missing training table, stops the stream before the batch
+counts as done, so a restart serves its requests again.
 """
 
 from __future__ import annotations
@@ -25,17 +27,15 @@ def _handler(spark: SparkSession, training_path: str, predictions_root: str, com
         reqs = RQ.normalised_requests(batch).persist()
         try:
             segments = reqs.select("platform", "country").distinct()
-            try:
-                daily_users = spark.read.parquet(training_path)
-                status = forecast_job.fit_and_store(spark, daily_users, segments, predictions_root)
-                done = reqs.join(status.select("platform", "country", "status"), ["platform", "country"], "left")
-                done = done.withColumn("status", F.coalesce("status", F.lit("InsufficientData")))
-            except Exception:  # a failing fit is recorded and the stream goes on
-                done = reqs.withColumn("status", F.lit("Failed"))
+            status = forecast_job.fit_and_store(spark, spark.read.parquet(training_path), segments, predictions_root)
+            done = reqs.join(status.select("platform", "country", "status"), ["platform", "country"], "left")
+            if epoch_id:
+                earlier = spark.read.schema(COMPLETION_DDL).option("ignoreMissingFiles", True).parquet(completions_path)
+                done = done.join(earlier.where(F.col("epoch") < epoch_id).select("message_id"), "message_id", "left_anti")
             (
-                done.select("message_id", "job_id", "platform", "country", "status",
-                            F.lit(epoch_id).cast("long").alias("epoch"))
-                .write.mode("append").parquet(completions_path)
+                done.select("message_id", "job_id", "platform", "country", F.coalesce("status", F.lit("InsufficientData")).alias("status"))
+                .dropDuplicates(["message_id"])
+                .write.mode("overwrite").parquet(f"{completions_path.rstrip('/')}/epoch={epoch_id}")
             )
         finally:
             reqs.unpersist()
@@ -61,12 +61,8 @@ def request_stream(spark: SparkSession, folder: str, table_file: str = "forecast
 
 
 def completions(spark: SparkSession, completions_path: str) -> DataFrame:
-    """One completion per request message, the latest when a message was redelivered."""
-    from pyspark.sql import Window
-
-    df = spark.read.schema(COMPLETION_DDL).parquet(completions_path)
-    w = Window.partitionBy("message_id").orderBy(F.desc("epoch"))
-    return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "epoch")
+    """One completion per request message."""
+    return spark.read.schema(COMPLETION_DDL).parquet(completions_path).drop("epoch")
 
 
 def run_once(spark: SparkSession, training_path: str, predictions_root: str, platform: str, country: str):
