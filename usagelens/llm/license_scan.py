@@ -107,11 +107,14 @@ def template_index() -> TemplateIndex:
 def align(words: list[str], template: list[str], start: int) -> tuple[int, int, int]:
     """Most template words matched in order near `start`, and the first and last matched word of the text.
 
-    Only places at most BAND words off the diagonal through `start` are compared."""
+    Only places at most BAND words off the diagonal through `start` are
+    compared, fewer than the template has words: a repeated notice next to it
+    stays apart."""
+    band = min(BAND, len(template) - 1)
     best: dict[int, tuple[int, int, int]] = {}
     for j, wanted in enumerate(template):
         row: dict[int, tuple[int, int, int]] = {}
-        for i in range(max(0, start + j - BAND), min(len(words), start + j + BAND + 1)):
+        for i in range(max(0, start + j - band), min(len(words), start + j + band + 1)):
             options = [best.get(i, (0, 0, 0)), row.get(i - 1, (0, 0, 0))]
             if words[i] == wanted:
                 matched, first, _ = best.get(i - 1, (0, 0, 0))
