@@ -41,32 +41,40 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     """The k best (query id, vector id, score) of one block for each query.
 
     The coarsest bounds pick k likely vectors for each query, whose exact
-    scores give the score to beat.  Level by level the pairs whose bound
-    stays below it leave; the survivors get exact scores."""
+    scores give the score to beat.  Level by level the vectors whose bound
+    stays below it for all of a few queries leave; the survivors get exact
+    scores.  Each step is one matrix product."""
+    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
+    exact = np.float64 if largest < 2**53 else np.int64  # both without rounding; the first is much faster
     levels = [(segment_statistics(queries, s), segment_statistics(vectors, s)) for s in LEVELS]
     slack = 1e-9 * (1.0 + np.abs(levels[0][0]).sum(axis=1) * np.abs(levels[0][1]).sum(axis=1).max())
+    queries, vectors = queries.astype(exact), vectors.astype(exact)
     out = []
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         at = slice(start, start + QUERIES_AT_ONCE)
-        bound = levels[0][0][at] @ levels[0][1].T
-        own = query_ids[at, None] == ids[None, :]
-        bound[own] = -np.inf
+        left = np.arange(len(ids))
         if len(ids) > k + 1:
-            likely = np.argpartition(-bound, k, axis=1)[:, :k]
-            scores = np.einsum("qd,qkd->qk", queries[at], vectors[likely])
-            to_beat = np.where(np.take_along_axis(own, likely, axis=1).any(axis=1), -np.inf, scores.min(axis=1)) - slack[at]
+            bound = levels[0][0][at] @ levels[0][1].T
+            # k + 1 of them: the query itself may be among them
+            likely = np.argpartition(bound, -k - 1, axis=1)[:, -k - 1 :]
+            scores = np.einsum("qd,qkd->qk", queries[at], vectors[likely]).astype(np.float64)
+            scores[query_ids[at, None] == ids[likely]] = -np.inf
+            to_beat = np.sort(scores, axis=1)[:, 1] - slack[at]
+            left = left[(bound >= to_beat[:, None]).any(axis=0)]
+            for of_queries, of_vectors in levels[1:]:
+                left = left[(of_queries[at] @ of_vectors[left].T >= to_beat[:, None]).any(axis=0)]
+        scores = queries[at] @ vectors[left].T
+        own = query_ids[at, None] == ids[left]
+        if len(left) > k + 1:  # of equal scores at the end all stay until ids decide
+            least = np.partition(scores, -k - 1, axis=1)[:, -k - 1]
+            q, v = np.nonzero((scores >= least[:, None]) & ~own)
         else:
-            to_beat = np.full(len(bound), -np.inf)
-        q, v = np.nonzero((bound >= to_beat[:, None]) & ~own)
-        for of_queries, of_vectors in levels[1:]:
-            stay = np.einsum("pd,pd->p", of_queries[at][q], of_vectors[v]) >= to_beat[q]
-            q, v = q[stay], v[stay]
-        score = np.einsum("pd,pd->p", queries[at][q], vectors[v])
-        order = np.lexsort((ids[v], -score, q))
-        q, v, score = q[order], v[order], score[order]
-        rank = np.arange(len(q)) - np.searchsorted(q, q)
-        top = rank < k
-        out.append(np.stack([query_ids[at][q[top]], ids[v[top]], score[top]]))
+            q, v = np.nonzero(~own)
+        score, found = scores[q, v].astype(np.int64), ids[left[v]]
+        order = np.lexsort((found, -score, q))
+        q, found, score = q[order], found[order], score[order]
+        top = np.arange(len(q)) - np.searchsorted(q, q) < k
+        out.append(np.stack([query_ids[at][q[top]], found[top], score[top]]))
     return out
 
 
