@@ -73,15 +73,17 @@ def geo(rec, field):
 
 def tolerant_records(rows):
     """(file_name, pos, record dict, date) of records tolerant ingestion keeps."""
-    out = []
+    out, times = [], defaultdict(list)
+    for r in rows:
+        if r["server_ms"] is not None:
+            times[r["file_name"]].append(r["server_ms"])
     for fname, els in elements(rows).items():
         parsed = {pos: parse(r["record"]) for pos, r in els.items()}
         if not all(ok for ok, _ in parsed.values()):
             continue
-        if any(r["server_ms"] is None for r in els.values()):
+        if fname not in times:
             continue
-        server = next(iter(els.values()))["server_ms"]
-        date = utc_date(server)
+        date = utc_date(max(times[fname]))
         if date.year <= 2014:
             continue
         for pos, (ok, v) in parsed.items():

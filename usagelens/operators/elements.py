@@ -1,17 +1,16 @@
 """Log elements: de-duplication, validity, file status and parsing.
 
 A log file is the set of rows sharing a file_name; rows repeating a
-(file_name, pos) are copies of one element.  Copies are collapsed with a
-map-side partial aggregate before the shuffle, so a file uploaded many times
-never funnels its copies into one task.  File-level facts (damaged, server
-time, last position, size) are a per-file aggregate joined back on file_name;
-adaptive execution broadcasts that side when it is small and splits a hot
-file when one is large.
+(file_name, pos) are copies of one element.  A file's server time is the
+largest server_ms among its rows.  The raw log is read once and shuffled once,
+by file: the same ordering drops the copies and carries what holds for the
+whole file (server time, damaged, last position) to each of its elements.  A
+file is one upload of one editor, so it is the natural bound of a group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import dates
@@ -22,52 +21,49 @@ MIN_YEAR_EXCLUSIVE = 2014  # server dates in this year or earlier are clock faul
 _EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"
 
 
-def distinct_elements(log_records: DataFrame) -> DataFrame:
-    """One row per (file_name, pos) with validity flags.
-
-    The flags come from one strict parse before the de-duplicating aggregate,
-    so they travel through the shuffle as plain columns and no later filter
-    re-evaluates the parse.
+def with_file_status(rows: DataFrame) -> DataFrame:
+    """One row per (file_name, pos) with what its whole file says.
 
-    Columns: file_name, server_ms, pos, record, is_object, is_valid."""
-    valid = log_records.select("file_name", "server_ms", "pos", "record", J.is_json(J.in_array(F.col("record"))).alias("is_valid"))
-    flagged = valid.select(
-        "file_name", "server_ms", "pos", "record",
-        (F.col("is_valid") & J.looks_like_object(F.col("record"))).alias("is_object"), "is_valid",
+    `rows` has file_name, server_ms, pos, record, is_object and is_valid.  Added:
+    damaged (an element of the file is not valid JSON) and last_pos; server_ms
+    becomes the file's server time, NULL when no row has one."""
+    file = Window.partitionBy("file_name")
+    return (
+        rows.select(
+            "file_name", F.max("server_ms").over(file).alias("server_ms"), "pos", "record", "is_object", "is_valid",
+            F.bool_or(~F.col("is_valid")).over(file).alias("damaged"),
+            F.max("pos").over(file).alias("last_pos"),
+            F.lag("pos").over(file.orderBy("pos")).alias("before"),
+        )
+        .where(F.col("before").isNull() | (F.col("pos") != F.col("before")))
+        .drop("before")
     )
-    return flagged.dropDuplicates(["file_name", "pos"])
-
 
-def file_status(elements: DataFrame) -> DataFrame:
-    """One row per file: damaged, no_server_time, last_pos and n_elements.
 
-    A file has no server time when any of its rows lacks one."""
-    return elements.groupBy("file_name").agg(
-        F.bool_or(~F.col("is_valid")).alias("damaged"),
-        F.bool_or(F.col("server_ms").isNull()).alias("no_server_time"),
-        F.max("pos").alias("last_pos"),
-        F.count(F.lit(1)).alias("n_elements"),
-    )
+def distinct_elements(log_records: DataFrame) -> DataFrame:
+    """One row per (file_name, pos) with validity flags and file status.
 
+    The flags come from one strict parse before the shuffle, so they travel as
+    plain columns and no later filter re-evaluates the parse.
 
-def with_file_status(elements: DataFrame) -> DataFrame:
-    """Elements joined to the status of their file."""
-    return elements.join(file_status(elements), "file_name")
+    Columns: file_name, server_ms, pos, record, is_object, is_valid, damaged, last_pos."""
+    valid = log_records.select("file_name", "server_ms", "pos", "record", J.is_json(J.in_array(F.col("record"))).alias("is_valid"))
+    return with_file_status(valid.select(
+        "file_name", "server_ms", "pos", "record",
+        (F.col("is_valid") & J.looks_like_object(F.col("record"))).alias("is_object"), "is_valid",
+    ))
 
 
 def rejected_files(elements: DataFrame) -> DataFrame:
     """Files tolerant ingestion skips: 'damaged' (an element is not valid JSON)
-    before 'no_server_time' (server_ms is NULL).
+    before 'no_server_time' (no row has a server_ms).
 
     Columns: file_name, reason, n_elements."""
-    status = file_status(elements)
-    reason = (
-        F.when(F.col("damaged"), F.lit("damaged"))
-        .when(F.col("no_server_time"), F.lit("no_server_time"))
-    )
+    reason = F.when(F.col("damaged"), F.lit("damaged")).otherwise(F.lit("no_server_time"))
     return (
-        status.select("file_name", reason.alias("reason"), "n_elements")
-        .where(F.col("reason").isNotNull())
+        elements.where(F.col("damaged") | F.col("server_ms").isNull())
+        .groupBy("file_name", reason.alias("reason"))
+        .agg(F.count(F.lit(1)).alias("n_elements"))
     )
 
 
@@ -76,17 +72,16 @@ def quarantine(elements: DataFrame) -> DataFrame:
 
     Empty objects are terminators, not faults, and are left out.
     Columns: file_name, pos, reason, record."""
-    e = with_file_status(elements)
     date = dates.utc_date(F.col("server_ms"))
     reason = (
         F.when(~F.col("is_valid"), F.lit("invalid_json"))
         .when(F.col("damaged"), F.lit("damaged_file"))
         .when(~F.col("is_object"), F.lit("not_object"))
-        .when(F.col("no_server_time"), F.lit("no_server_time"))
+        .when(F.col("server_ms").isNull(), F.lit("no_server_time"))
         .when(~dates.after_year(date, MIN_YEAR_EXCLUSIVE), F.lit("old_server_time"))
     )
     return (
-        e.where(~(F.col("is_object") & F.col("record").rlike(_EMPTY_OBJECT)))
+        elements.where(~(F.col("is_object") & F.col("record").rlike(_EMPTY_OBJECT)))
         .select("file_name", "pos", reason.alias("reason"), "record")
         .where(F.col("reason").isNotNull())
     )
@@ -108,9 +103,9 @@ def tolerant_records(elements: DataFrame, clock: str = "server") -> DataFrame:
 
     Columns: file_name, pos, client_id, client_ms, continent, country, city,
     actions, languages, platform, theme, date."""
-    e = with_file_status(elements).where(~F.col("damaged") & F.col("is_object"))
+    e = elements.where(~F.col("damaged") & F.col("is_object"))
     if clock == "server":
-        e = e.where(~F.col("no_server_time"))
+        e = e.where(F.col("server_ms").isNotNull())
     elif clock != "client":
         raise ValueError(f"clock must be 'server' or 'client', not {clock!r}")
     p = e.select("file_name", "pos", "server_ms", J.parse_fact_record(F.col("record")).alias("p"))
@@ -142,8 +137,7 @@ def profile_elements(elements: DataFrame) -> DataFrame:
     JSON, without each file's last element (normally an empty terminator).
 
     Server time plays no part.  Columns: file_name, pos, record, is_object."""
-    e = with_file_status(elements)
-    return e.where(~F.col("damaged") & (F.col("pos") != F.col("last_pos"))).select(
+    return elements.where(~F.col("damaged") & (F.col("pos") != F.col("last_pos"))).select(
         "file_name", "pos", "record", "is_object"
     )
 
@@ -153,23 +147,20 @@ def profile_records(elements: DataFrame) -> DataFrame:
     return parsed(profile_elements(elements).where(F.col("is_object")))
 
 
-def key_set(text: Column) -> Column:
-    """Distinct keys of a JSON object text, empty array when it is not an object."""
-    return F.coalesce(J.object_keys(text), F.array().cast("array<string>"))
-
-
 # Reference SQL (DuckDB dialect) for the element rules, as a chain of common
 # table expressions over the raw table `log_records`: distinct elements,
 # their validity, per-file status and the tolerant client records.
 TOLERANT_RECORDS_CTE = """
-el AS (SELECT DISTINCT file_name, server_ms, pos, record FROM log_records),
+el AS (
+  SELECT DISTINCT file_name, pos, record, max(server_ms) OVER (PARTITION BY file_name) AS server_ms
+  FROM log_records),
 cls AS (
   SELECT *, json_valid(record) AS is_valid,
          CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END AS is_object
   FROM el),
 files AS (
   SELECT file_name, bool_or(NOT is_valid) AS damaged,
-         bool_or(server_ms IS NULL) AS no_server_time,
+         max(server_ms) IS NULL AS no_server_time,
          max(pos) AS last_pos, count(*) AS n_elements
   FROM cls GROUP BY file_name),
 recs AS (

@@ -143,9 +143,7 @@ def anonymise(elements: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     continent, country, city, located): elements with a clientIP field, even a
     null one, are rewritten; the others pass unchanged with located = false
     and never meet the ranges."""
-    from usagelens.operators.elements import with_file_status
-
-    good = with_file_status(elements).where(~F.col("damaged")).select(
+    good = elements.where(~F.col("damaged")).select(
         "file_name", "server_ms", "pos", "record", "is_object"
     )
     ipf = F.when(F.col("is_object"), F.from_json(F.col("record"), "struct<clientIP: string>")["clientIP"])

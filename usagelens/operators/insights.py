@@ -85,39 +85,16 @@ def duplicate_uploads(elements: DataFrame) -> DataFrame:
     """(file_name, first_name, n_copies): files uploaded again under another name.
 
     Files are copies when they hold the same server time and the same record
-    text at every position.  Each file is reduced to a content fingerprint (a
-    hash per element, summed over the file, plus the element count and server
-    time); files sharing a fingerprint are then confirmed element by element,
-    so a hash collision can never merge different files."""
-    per_elem = elements.select(
-        "file_name", "server_ms", "pos",
-        F.xxhash64(F.col("pos"), F.col("record")).alias("h"),
-    )
-    prints = per_elem.groupBy("file_name").agg(
-        F.max("server_ms").alias("server_ms"),
-        F.bool_or(F.col("server_ms").isNull()).alias("null_server"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("h").cast("decimal(38,0)")).alias("hsum"),
-    )
-    key = ["server_ms", "null_server", "n", "hsum"]
-    groups = prints.groupBy(*key).agg(F.count(F.lit(1)).alias("names"))
-    candidates = prints.join(groups.where(F.col("names") > 1), key).select("file_name", *key)
-    # Confirm: pair each candidate file with the smallest name of its group and
-    # compare their elements position by position.
-    w = Window.partitionBy(*key)
-    firsts = candidates.withColumn("first_name", F.min("file_name").over(w))
-    elems = elements.select("file_name", "pos", "record")
-    mine = firsts.join(elems, "file_name")
-    first_names = firsts.select(F.col("first_name").alias("file_name")).distinct()
-    theirs = elems.join(first_names, "file_name", "left_semi").select(
-        F.col("file_name").alias("first_name"), "pos", F.col("record").alias("first_record")
-    )
-    compared = mine.join(theirs, ["first_name", "pos"], "left")
-    same = compared.groupBy("file_name", "first_name").agg(
-        F.bool_and(F.col("first_record").isNotNull() & (F.col("first_record") == F.col("record"))).alias("same")
-    ).where("same")
-    sized = same.withColumn("n_copies", F.count(F.lit(1)).over(Window.partitionBy("first_name")))
-    return sized.where(F.col("n_copies") > 1).select("file_name", "first_name", F.col("n_copies").cast("bigint"))
+    text at every position.  A file is reduced to one SHA-256 digest of its
+    positions and record digests, so texts never travel and no two files are
+    compared; a group's first name and size come from a partial aggregate, so
+    a file uploaded thousands of times gathers in no task."""
+    part = F.concat_ws(":", F.lpad(F.col("pos").cast("string"), 11, " "), F.sha2("record", 256))
+    prints = elements.groupBy("file_name").agg(
+        F.max("server_ms").alias("server_ms"), F.sha2(F.array_join(F.sort_array(F.collect_list(part)), ","), 256).alias("content")
+    ).select("file_name", F.concat_ws("@", "content", F.col("server_ms").cast("string")).alias("content"))
+    groups = prints.groupBy("content").agg(F.min("file_name").alias("first_name"), F.count(F.lit(1)).alias("n_copies"))
+    return prints.join(groups.where(F.col("n_copies") > 1), "content").select("file_name", "first_name", "n_copies")
 
 
 # Reference SQL (DuckDB dialect), continuing operators.rollups.ROLLUPS_CTE.
@@ -137,11 +114,11 @@ FROM usage GROUP BY date
 """
 
 DUPLICATE_UPLOAD_REPORT_SQL = """
-WITH el AS (SELECT DISTINCT file_name, server_ms, pos, record FROM log_records),
-f AS (SELECT file_name, max(server_ms) AS server_ms, bool_or(server_ms IS NULL) AS null_server,
-             list(pos ORDER BY pos) AS ps, list(record ORDER BY pos) AS rs
-      FROM el GROUP BY file_name),
-g AS (SELECT *, min(file_name) OVER (PARTITION BY server_ms, null_server, ps, rs) AS first_name,
-             count(*) OVER (PARTITION BY server_ms, null_server, ps, rs) AS n_copies FROM f)
+WITH times AS (SELECT file_name, max(server_ms) AS server_ms FROM log_records GROUP BY file_name),
+el AS (SELECT DISTINCT file_name, pos, record FROM log_records),
+f AS (SELECT file_name, server_ms, list(pos ORDER BY pos) AS ps, list(record ORDER BY pos) AS rs
+      FROM el JOIN times USING (file_name) GROUP BY file_name, server_ms),
+g AS (SELECT *, min(file_name) OVER (PARTITION BY server_ms, ps, rs) AS first_name,
+             count(*) OVER (PARTITION BY server_ms, ps, rs) AS n_copies FROM f)
 SELECT file_name, first_name, CAST(n_copies AS BIGINT) AS n_copies FROM g WHERE n_copies > 1
 """
