@@ -55,13 +55,14 @@ def _element_id(*parts) -> F.Column:
     return F.format_string(fmt, F.length("file_name"), F.col("file_name"), F.col("pos"), *parts)
 
 
-def usage_facts(records: DataFrame) -> DataFrame:
+def usage_facts(records: DataFrame, *extra: str) -> DataFrame:
     """Usage facts of tolerant records (see operators.elements.tolerant_records).
 
     Two generators, no higher-order functions: one row per action, then for
     fileOpen one row per language and for other actions a single row with
     language ''.  Everything stays in generated code and each record's
-    fields are computed once."""
+    fields are computed once.  `extra` names record columns (file_name, pos) to
+    keep in front."""
     per_action = records.select(
         "file_name", "pos", "client_id", "continent", "country", "date", "languages",
         F.explode("actions").alias("usage_type"),
@@ -75,6 +76,7 @@ def usage_facts(records: DataFrame) -> DataFrame:
         F.explode(language_list).alias("language"),
     )
     return per_fact.select(
+        *extra,
         _element_id(F.length("usage_type"), F.col("usage_type"), F.length("language"), F.col("language")).alias(
             "row_id"
         ),
@@ -87,9 +89,10 @@ def usage_facts(records: DataFrame) -> DataFrame:
     )
 
 
-def summary_facts(records: DataFrame) -> DataFrame:
+def summary_facts(records: DataFrame, *extra: str) -> DataFrame:
     """Summary facts of tolerant records: records whose os object has a key."""
     return records.where(F.col("platform").isNotNull()).select(
+        *extra,
         _element_id().alias("row_id"),
         "client_id",
         "platform",

@@ -70,25 +70,28 @@ def daily_users(active_days: DataFrame) -> DataFrame:
     return _count_users(active_with_platform(active_days), ["date", "platform", "country"], "users")
 
 
-def returning_days(active_days: DataFrame) -> DataFrame:
+def returning_days(active_days: DataFrame, first_dates: DataFrame | None = None) -> DataFrame:
     """Active client-days whose client had usage on a strictly earlier date.
 
     First-seen is taken over all history, in any country, before any filter.
     The window holds one client's active days (one row per date and
-    country), however many records the client sent."""
-    first = Window.partitionBy("client_id")
+    country), however many records the client sent.  Where `first_dates`
+    (client_id, first_date) is given, `active_days` need not hold all history."""
+    known = active_days.where(F.col("client_id").isNotNull())
+    if first_dates is None:
+        dated = known.withColumn("first_date", F.min("date").over(Window.partitionBy("client_id")))
+    else:
+        dated = known.join(first_dates, "client_id")
     return (
-        active_days.where(F.col("client_id").isNotNull())
-        .withColumn("first_date", F.min("date").over(first))
-        .where(F.col("date") > F.col("first_date"))
+        dated.where(F.col("date") > F.col("first_date"))
         .drop("first_date")
     )
 
 
-def daily_returned_users(active_days: DataFrame) -> DataFrame:
+def daily_returned_users(active_days: DataFrame, first_dates: DataFrame | None = None) -> DataFrame:
     """Returning clients per (date, country, platform), from active_client_days."""
     return _count_users(
-        active_with_platform(returning_days(active_days)), ["date", "country", "platform"], "returned_count"
+        active_with_platform(returning_days(active_days, first_dates)), ["date", "country", "platform"], "returned_count"
     )
 
 

@@ -4,16 +4,13 @@ Log rows (file_name, server_ms, pos, record) may arrive in any order and a
 file's rows may be split across micro-batches.  Whether a file is damaged is
 only known once all its rows are in, so each micro-batch:
 
-1. appends its rows to an element store partitioned by server date (UTC
-   date of server_ms; rows without a server time go to their own partition);
-2. recomputes the facts and rejected-file report of the server dates it
-   touched from the store, and replaces just those date partitions.
-
-A file's facts all carry its server date, so a late row (a damaged element,
-a repeated position) changes only its own date, and a file that turns out
-damaged loses the facts its earlier rows produced.  Repeated rows are
-collapsed when read.  The checkpoint makes restarts lose and repeat nothing;
-replaying a batch rewrites the same partitions with the same contents.
+1. appends its rows to an element store bucketed by file name;
+2. parses again only the files it touched, from all their rows received so
+   far, and replaces their facts and reject reports.
+
+So a late row (a damaged element, a repeated position) corrects its own file
+and leaves the others alone.  The checkpoint makes restarts lose and repeat
+nothing; replaying a batch rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -26,7 +23,7 @@ from usagelens.plans.incremental import merge_batch
 
 def _handler(spark: SparkSession, store: str, out_root: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(spark, batch, store, out_root)
+        merge_batch(spark, batch, store, out_root, batch=epoch_id, whole_files=False)
 
     return handle
 
