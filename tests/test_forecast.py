@@ -96,3 +96,22 @@ def test_prediction_store_keeps_labels_and_other_segments(spark, tmp_path):
     PR.refresh_partitions(spark, "predictions_labels_test")
     listed = {tuple(r) for r in PR.listed_partitions(spark, "predictions_labels_test").collect()}
     assert ("null", "", "train") in listed and len(listed) == 6
+
+
+def test_backtest_scores_only_the_held_out_days(spark):
+    base = dt.date(2022, 3, 1)
+    ys = [17, 3, 40, 22, 9, 31, 5, 28, 12, 19]  # made-up daily counts for the test
+    rows = [(base + dt.timedelta(days=i * 9), "win", "Japan", y) for i, y in enumerate(ys)]
+    got = {(r.platform, r.country): r for r in FC.backtest(_daily(spark, rows)).collect()}[("win", "Japan")]
+    days = [(r[0] - ORIGIN).days for r in rows]
+    coef = _exact_fit(days[:6], ys[:6])  # the last four dates lie within 28 days of the end
+    errors = [sum(c * d**k for k, c in enumerate(coef)) - y for d, y in zip(days[6:], ys[6:])]
+    mean = Fraction(sum(ys[6:]), 4)
+    assert (got.n_train, got.n_test) == (6, 4)
+    assert got.mae == pytest.approx(float(sum(map(abs, errors)) / 4), abs=1e-6)
+    assert got.rmse == pytest.approx(float(sum(e * e for e in errors) / 4) ** 0.5, abs=1e-6)
+    assert got.test_r2 == pytest.approx(float(1 - sum(e * e for e in errors) / sum((y - mean) ** 2 for y in ys[6:])), abs=1e-6)
+
+
+def test_backtest_of_an_empty_table_is_empty(spark):
+    assert FC.backtest(_daily(spark, [])).collect() == []

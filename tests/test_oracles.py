@@ -59,6 +59,7 @@ CASES = [
     ("geolocate_ips", Q.geolocate_ips, GEO.GEOLOCATE_IPS_SQL, False),
     ("anonymise_records", Q.anonymise_records, GEO.ANONYMISE_RECORDS_SQL, False),
     ("weekly_active_clients", Q.weekly_active_clients, INS.WEEKLY_ACTIVE_CLIENTS_SQL, False),
+    ("client_retention_cohorts", Q.client_retention_cohorts, INS.CLIENT_RETENTION_COHORTS_SQL, False),
     ("live_preview_adoption", Q.live_preview_adoption, INS.LIVE_PREVIEW_ADOPTION_SQL, False),
     ("duplicate_upload_report", Q.duplicate_upload_report, INS.DUPLICATE_UPLOAD_REPORT_SQL, False),
 ]

@@ -54,6 +54,13 @@ def distinct_elements(log_records: DataFrame) -> DataFrame:
     ))
 
 
+def flawed_elements(elements: DataFrame) -> DataFrame:
+    """The elements that reject reports and the quarantine draw on: all of files
+    that are skipped, and others that give no facts.  Normally a small share."""
+    dated = dates.after_year(dates.utc_date(F.col("server_ms")), MIN_YEAR_EXCLUSIVE)
+    return elements.where(F.col("damaged") | F.col("server_ms").isNull() | ~F.col("is_object") | ~dated)
+
+
 def rejected_files(elements: DataFrame) -> DataFrame:
     """Files tolerant ingestion skips: 'damaged' (an element is not valid JSON)
     before 'no_server_time' (no row has a server_ms).

@@ -60,30 +60,21 @@ def last_date(daily_users: DataFrame) -> dt.date | None:
     return daily_users.agg(F.max("date").alias("d")).first()["d"]
 
 
-def _fitter(horizon_start: dt.date | None, horizon_days: int, degree: int, origin: dt.date):
-    """A self-contained grouped function for executors.
+def _trend(degree: int):
+    """A self-contained least-squares polynomial for executors.
 
-    The least-squares polynomial is solved and evaluated in whole numbers and
-    fractions: on short series the powers of a day a year ahead magnify any
-    rounding of the coefficients."""
+    It is solved and evaluated in whole numbers and fractions: on short series
+    the powers of a day a year ahead magnify any rounding of the coefficients."""
 
-    def fit(pdf):
+    def solve(day, users):
         from fractions import Fraction
         from math import lcm
 
-        import pandas as pd
-
-        cols = ["date", "day", "users", "prediction", "platform", "country", "type"]
-        pdf = pdf.sort_values("date")
-        if pdf["date"].nunique() < degree + 1 or horizon_start is None:
-            return pd.DataFrame(columns=cols)
-        dates = pd.to_datetime(pdf["date"]).dt.date
-        day = [(d - origin).days for d in dates]
         middle = sum(day) // len(day)
         x, size = [d - middle for d in day], degree + 1
         powers = [sum(v**k for v in x) for k in range(2 * degree + 1)]
         rows = [
-            [Fraction(powers[i + j]) for j in range(size)] + [Fraction(sum(int(y) * v**i for v, y in zip(x, pdf["users"])))]
+            [Fraction(powers[i + j]) for j in range(size)] + [Fraction(sum(int(y) * v**i for v, y in zip(x, users)))]
             for i in range(size)
         ]
         for i in range(size):  # the normal equations are positive definite: no pivot is 0
@@ -93,20 +84,37 @@ def _fitter(horizon_start: dt.date | None, horizon_days: int, degree: int, origi
                     rows[j] = [a - rows[j][i] * b for a, b in zip(rows[j], rows[i])]
         common = lcm(*(r[-1].denominator for r in rows))
         coefficients = [int(r[-1] * common) for r in rows]
+        return lambda days: [
+            Fraction(sum(c * (d - middle) ** k for k, c in enumerate(coefficients)), common) for d in days
+        ]
+
+    return solve
+
 
-        def predicted(days):
-            return [float(Fraction(sum(c * (d - middle) ** k for k, c in enumerate(coefficients)), common)) for d in days]
+def _fitter(horizon_start: dt.date | None, horizon_days: int, degree: int, origin: dt.date):
+    """A self-contained grouped function for executors: fitted and forecast rows of a segment."""
+    solve = _trend(degree)
+
+    def fit(pdf):
+        import pandas as pd
 
+        cols = ["date", "day", "users", "prediction", "platform", "country", "type"]
+        pdf = pdf.sort_values("date")
+        if pdf["date"].nunique() < degree + 1 or horizon_start is None:
+            return pd.DataFrame(columns=cols)
+        dates = pd.to_datetime(pdf["date"]).dt.date
+        day = [(d - origin).days for d in dates]
+        predicted = solve(day, pdf["users"])
         future = [horizon_start + dt.timedelta(days=i) for i in range(horizon_days + 1)]
         fday = [(d - origin).days for d in future]
         label_p, label_c = pdf["platform"].iloc[0], pdf["country"].iloc[0]
         train = pd.DataFrame({
             "date": list(dates), "day": pd.array(day, dtype="int32"), "users": pdf["users"].astype("int64").to_numpy(),
-            "prediction": predicted(day), "platform": label_p, "country": label_c, "type": "train",
+            "prediction": [float(v) for v in predicted(day)], "platform": label_p, "country": label_c, "type": "train",
         })
         test = pd.DataFrame({
             "date": future, "day": pd.array(fday, dtype="int32"), "users": 0,
-            "prediction": predicted(fday), "platform": label_p, "country": label_c, "type": "test",
+            "prediction": [float(v) for v in predicted(fday)], "platform": label_p, "country": label_c, "type": "test",
         })
         return pd.concat([train, test], ignore_index=True)[cols]
 
@@ -137,6 +145,43 @@ def forecast_all_segments(daily_users: DataFrame, **kw) -> DataFrame:
     return forecast_segments(training_series(daily_users), last_date(daily_users), **kw)
 
 
+def backtest(daily_users: DataFrame, held_out_days: int = 28, degree: int = DEGREE) -> DataFrame:
+    """Held-out accuracy of each segment's trend: fitted without the last
+    `held_out_days` days of the table, scored on them.
+
+    One row per segment with at least degree + 1 train dates and one test date:
+    platform, country, n_train, n_test, mae, rmse, test_r2 (NULL when the test
+    dates all have the same users).  An empty table gives no rows."""
+    solve = _trend(degree)
+
+    def score(pdf):
+        from fractions import Fraction
+        from math import sqrt
+
+        import pandas as pd
+
+        cols = ["platform", "country", "n_train", "n_test", "mae", "rmse", "test_r2"]
+        train, test = pdf[~pdf["held_out"]], pdf[pdf["held_out"]]
+        if len(train) <= degree or test.empty:
+            return pd.DataFrame(columns=cols)
+        users = [int(u) for u in test["users"]]
+        predicted = solve([int(d) for d in train["day"]], train["users"])([int(d) for d in test["day"]])
+        errors, mean = [p - u for p, u in zip(predicted, users)], Fraction(sum(users), len(users))
+        squares, spread = sum(e * e for e in errors), sum((u - mean) ** 2 for u in users)
+        scores = float(sum(map(abs, errors)) / len(users)), sqrt(squares / len(users)), float(1 - squares / spread) if spread else None
+        row = [pdf["platform"].iloc[0], pdf["country"].iloc[0], len(train), len(test)]
+        return pd.DataFrame([row + [None if v is None else round(v, 6) for v in scores]], columns=cols)
+
+    last = last_date(daily_users)
+    split = training_series(daily_users).select(
+        "platform", "country", "users", F.datediff("date", F.lit(ORIGIN)).alias("day"),
+        (F.datediff(F.lit(last).cast("date"), "date") < held_out_days).alias("held_out"),
+    )
+    return split.groupBy("platform", "country").applyInPandas(
+        score, "platform string, country string, n_train bigint, n_test bigint, mae double, rmse double, test_r2 double"
+    )
+
+
 def segment_status(series: DataFrame, degree: int = DEGREE) -> DataFrame:
     """(platform, country, n_days, status): Success, or InsufficientData below degree + 1 dates."""
     return series.groupBy("platform", "country").agg(

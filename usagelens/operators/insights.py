@@ -32,6 +32,22 @@ def weekly_active_clients(usage: DataFrame) -> DataFrame:
     )
 
 
+def client_retention_cohorts(usage: DataFrame) -> DataFrame:
+    """(cohort_week, weeks_since, cohort_size, clients, retention): of the clients
+    first active in a week, how many are active again in each later week.
+
+    Facts shrink to one row per client and week before any window; the second
+    window holds one row per week of a cohort."""
+    weeks = usage.where(F.col("client_id").isNotNull()).select("client_id", dates.week_start(F.col("date")).alias("week")).distinct()
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("client_id")))
+    since = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counted = cohorts.groupBy("cohort_week", since.alias("weeks_since")).agg(F.count(F.lit(1)).alias("clients"))
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("clients"))).over(Window.partitionBy("cohort_week"))
+    return counted.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_since", "cohort_size", "clients", (F.col("clients") / F.col("cohort_size")).alias("retention")
+    )
+
+
 def live_preview_adoption(usage: DataFrame) -> DataFrame:
     """(date, active, preview, share): share of active clients that used live preview.
 
@@ -104,6 +120,16 @@ SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, country,
 FROM usage GROUP BY 1, 2
 """
 
+CLIENT_RETENTION_COHORTS_SQL = "WITH " + ROLLUPS_CTE + """,
+active_weeks AS (SELECT DISTINCT client_id, CAST(date_trunc('week', date) AS DATE) AS week FROM usage WHERE client_id IS NOT NULL),
+first_weeks AS (SELECT client_id, min(week) AS cohort_week FROM active_weeks GROUP BY client_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM first_weeks GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since,
+       CAST(any_value(cohort_size) AS BIGINT) AS cohort_size, CAST(count(*) AS BIGINT) AS clients,
+       count(*)::DOUBLE / any_value(cohort_size) AS retention
+FROM active_weeks JOIN first_weeks USING (client_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2
+"""
+
 LIVE_PREVIEW_ADOPTION_SQL = "WITH " + ROLLUPS_CTE + """
 SELECT date, CAST(count(DISTINCT client_id) AS BIGINT) AS active,
        CAST(count(DISTINCT CASE WHEN usage_type = 'livePreview' THEN client_id END) AS BIGINT) AS preview,

@@ -285,6 +285,14 @@ def weekly_active_clients(spark: SparkSession, root: str) -> DataFrame:
     return INS.weekly_active_clients(_facts(spark, root).usage)
 
 
+def client_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return INS.client_retention_cohorts(_facts(spark, root).usage)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return FC.backtest(daily_users(spark, root))
+
+
 def live_preview_adoption(spark: SparkSession, root: str) -> DataFrame:
     return INS.live_preview_adoption(_facts(spark, root).usage)
 
