@@ -270,13 +270,10 @@ def geolocate_ips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anonymise_records(spark: SparkSession, root: str) -> DataFrame:
-    """Write anonymised elements to a fresh folder; return the located elements."""
+    """Write anonymised elements to a fresh folder; return the located ones from there."""
     out = new_output_dir(spark, "anonymised")
-    anon = GEO.anonymise(_elements(spark, root), read_table(spark, root, "ip_ranges"))
-    tables.write_report(anon.select("file_name", "server_ms", "pos", "record"), out)
-    written = spark.read.parquet(out)
-    located = anon.where(F.col("located")).select("file_name", "pos", "continent", "country", "city")
-    return located.join(written.select("file_name", "pos"), ["file_name", "pos"], "left_semi")
+    tables.write_report(GEO.anonymise(_elements(spark, root), read_table(spark, root, "ip_ranges")), out)
+    return spark.read.parquet(out).where("located").select("file_name", "pos", "continent", "country", "city")
 
 
 # ---- insights ------------------------------------------------------------------
