@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagelens.functions import json as J
 from usagelens.operators.elements import TOLERANT_RECORDS_CTE
 
 USAGE_SCHEMA = T.StructType(
