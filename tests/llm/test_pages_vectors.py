@@ -23,6 +23,14 @@ def test_article_without_its_surroundings(spark):
     assert page_text.extract_pages(pages.limit(0)).count() == 0
 
 
+def test_article_of_plain_div_elements():
+    long, short = " ".join(["word"] * 500), "This paragraph has only a few words, ten in all."
+    blocks = ["A heading", long, "Subheading", long, short, long, short, "Next part", long]
+    menu = "<div><a href=a>Home</a></div><div><a href=b>News</a></div>"
+    page = f"<html><body>{menu}{''.join(f'<div>{b}</div>' for b in blocks)}</body></html>"
+    assert page_text.main_text(page).split("\n\n") == blocks
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 90)

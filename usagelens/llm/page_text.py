@@ -69,6 +69,28 @@ words linked words_before linked_before words_after linked_after place main
   2   0.0     50   0.0     40   0.0    0  1
   4   0.0     30   0.0     30   0.0    0  1
  10   0.0      1   1.0     55   0.0    0  1
+500   0.0     80   0.0      3   0.0    0  1
+300   0.0      3   0.0      0   0.0    0  1
+ 90   0.0      4   0.0      5   0.0    0  1
+ 60   0.0     12   0.0     14   0.0    0  1
+ 40   0.0     90   0.0      0   0.0    0  1
+ 25   0.0      5   0.0      4   0.0    0  1
+ 20   0.0      4   0.0     20   0.0    0  1
+ 16   0.0     40   0.0      0   0.0    0  1
+ 14   0.1      3   0.0      3   0.0    0  1
+ 70   0.2      0   0.0      2   1.0    0  1
+ 13   0.0     14   0.0     12   0.9    0  1
+  3   0.0     60   0.0     12   0.0    0  1
+  4   0.0    300   0.0     20   0.0    0  1
+  4   0.0      8   0.0     80   0.0    0  1
+  3   0.0      6   0.0     60   0.0    0  1
+  2   0.0      4   0.0     30   0.0    0  1
+  8   0.0      5   0.0     40   0.1    0  1
+  6   0.0      7   0.0    500   0.0    0  1
+ 10   0.0    500   0.0      2   0.0    0  1
+  9   0.0     40   0.0      0   0.0    0  1
+  5   0.0     60   0.0      3   0.0    0  1
+  7   0.0     30   0.0      2   0.0    0  1
   2   1.0      3   1.0      2   1.0    0  0
   4   1.0      0   0.0      2   1.0    0  0
  30   0.9      2   1.0      4   1.0    0  0
