@@ -31,6 +31,16 @@ def test_article_of_plain_div_elements():
     assert page_text.main_text(page).split("\n\n") == blocks
 
 
+def test_names_of_articles_and_headings_hide_nothing():
+    page = (
+        '<main class="has-sidebar widget">Direct text.<article class="post social-share share">Post text.<h2 id="share-prices">Share prices</h2>'
+        '<h2 id="related">Related</h2><section id="related-work"><h3 id="ad-hoc-networks">Networks</h3>Earlier work.</section></article>'
+        '<div class="site-footer wide">Imprint</div><div id="comments"><article class="comment">Nice!</article></div></main>'
+    )
+    text = ["Direct text.", "Post text.", "Share prices", "Related", "Networks", "Earlier work."]
+    assert page_text.main_text(page).split("\n\n") == text
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 90)

@@ -23,11 +23,16 @@ INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd ma
 # Elements that hold the article, and those that hold what surrounds it.
 ARTICLE = {"article", "main"}
 AROUND = {"nav", "footer", "aside", "form", "dialog", "menu", "header"}
-# Words of class and id attributes that name what surrounds an article.
-AROUND_WORDS = set(
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Whole class names, ids and roles of what surrounds an article.
+AROUND_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "login masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related reply replies "
-    "share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    "share sharing sidebar signup social sponsor sponsored subscribe widget "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle comment-list comment-respond comments-area comments-section "
+    "cookie-banner cookie-bar cookie-consent cookie-notice disqus_thread main-menu main-nav main-navigation nav-bar nav-menu "
+    "newsletter-signup page-footer post-comments related-articles related-posts share-bar share-buttons share-links side-bar "
+    "site-footer site-header site-nav site-navigation social-icons social-links social-media social-share widget-area".split()
 )
 
 TOKEN = re.compile(
@@ -157,11 +162,12 @@ def text_blocks(html: str) -> list[Block]:
                         break
             elif tag not in ("p", "hr", "meta", "link", "input", "html", "body", "head"):
                 _, place, inside = opened[-1]
-                named = {w for m in NAMES.findall(token["attributes"]) for w in re.split("[^a-z]+", "".join(m).lower())}
-                if (tag in AROUND and not (inside and tag == "header")) or named & AROUND_WORDS:
-                    place = -1
-                elif tag in ARTICLE:
+                named = {w for m in NAMES.findall(token["attributes"]) for w in "".join(m).lower().split()} & AROUND_NAMES
+                # A reader's comment is often an article element of its own, among the comments.
+                if tag in ARTICLE and not (inside and place == -1 and named):
                     place, inside = 1, True
+                elif (tag in AROUND and not (inside and tag == "header")) or (named and tag not in HEADINGS):
+                    place = -1
                 opened.append((tag, place, inside))
                 count[tag] += 1
     add(html[at:])
