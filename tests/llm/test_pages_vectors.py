@@ -41,6 +41,14 @@ def test_names_of_articles_and_headings_hide_nothing():
     assert page_text.main_text(page).split("\n\n") == text
 
 
+def test_hidden_elements_end_where_they_should():
+    page = (
+        '<article><p>One <svg class="icon"/> two.<p><button-group>Three.</button-group><p><svg><text>no</text></svg>Four.'
+        '<button>no</button><p>Five.<iframe src="x"><p>Six.<button>Seven.<p>Eight.</article><script>no <p>no'
+    )
+    assert page_text.main_text(page).split("\n\n") == ["One two.", "Three.", "Four.", "Five.", "Six.Seven.", "Eight."]
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 90)

@@ -17,7 +17,10 @@ from usagelens.llm.common import read_corpus
 BATCH_CHARS = 16_000_000
 
 # Elements whose text is never shown as text of the page.
-HIDDEN = "script|style|title|noscript|template|textarea|select|button|iframe|svg|object"
+HIDDEN = "script style title noscript template textarea select button iframe svg object".split()
+HIDDEN_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in HIDDEN}
+# Those whose content runs to the end of the page when nothing closes them.
+TO_THE_END = {"script", "style", "title", "textarea"}
 # Elements that stay inside a block of text.
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that hold the article, and those that hold what surrounds it.
@@ -36,8 +39,7 @@ AROUND_NAMES = set(
 )
 
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)
-    |<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)
+    r"""<!--.*?(?:-->|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?>"[^"]*"|'[^']*'|[^>"']+)*+|[^>]*)(?:>|\Z)
     |<[!?/][^>]*(?:>|\Z)""",
     re.S | re.I | re.X,
@@ -142,12 +144,21 @@ def text_blocks(html: str) -> list[Block]:
             state["linked"] += len(text.split())
 
     at = 0
-    for token in TOKEN.finditer(html):
+    unclosed: set[str] = set()  # hidden elements that no later tag closes
+    while token := TOKEN.search(html, at):
         if token.start() > at:
             add(html[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
-        if tag == "a":
+        if tag in HIDDEN_ENDS:
+            if not token["end"] and tag not in unclosed and not (tag == "svg" and token["attributes"].endswith("/")):
+                if end := HIDDEN_ENDS[tag].search(html, at):
+                    at = end.end()
+                elif tag in TO_THE_END:
+                    at = len(html)
+                else:
+                    unclosed.add(tag)
+        elif tag == "a":
             state["links"] = 0 if token["end"] else 1
         elif tag == "br":
             parts.append(" ")
