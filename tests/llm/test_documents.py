@@ -145,6 +145,26 @@ def test_license_notices_with_small_changes(spark):
     assert rows[0][1][found[1][0].start : found[1][0].end] == "Released under the MIT License"
 
 
+def test_license_names_versions_and_terms_decide(spark):
+    free = "is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; "
+    later = "either version {} of the License, or (at your option) any later version."
+    notices = {
+        "Released under the MIT License.": "MIT", "Released under the BSD License.": "BSD", "Licensed under the ISC License.": "ISC",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License.": "GPL",
+        "This library " + free.format("Lesser General") + later.format("2.1"): "LGPL-2.1",
+        "This program " + free.format("Affero General") + later.format("3"): "AGPL-3.0",
+        "This program " + free.format("General") + later.format("2"): "GPL-2.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0", "Licensed under CC0 1.0.": "CC0-1.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+        "Licensed under the Eclipse Public License, Version 2.0.": "EPL-2.0", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense", "Released under the Foo License.": None,
+    }
+    docs = spark.createDataFrame([(text, f"Some text. {text} More text.") for text in notices], "doc_id string, text string")
+    found = {r.doc_id: [n.license for n in r.licenses] for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {text: [name] if name else [] for text, name in notices.items()}
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # invented people, numbers and addresses
     rows = [
