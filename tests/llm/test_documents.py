@@ -184,6 +184,26 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert numbers.select(surrogates.Surrogates("k").address(F.col("x"), 0)).distinct().count() == 3000
 
 
+def test_surrogates_of_national_numbers_accounts_and_long_addresses(spark):
+    # invented numbers, accounts and addresses
+    kinds = {
+        "+33 1 23 45 67 89": r"\+33 \d \d\d \d\d \d\d \d\d", "202-555-0147": r"2\d\d-\d{3}-\d{4}", "0171 2345678": r"01\d\d \d{7}",
+        "01 23 45 67 89": r"01 \d\d \d\d \d\d \d\d", "219-09-9999": r"\d{3}-\d\d-\d{4}", "GB82 WEST 1234 5698 7654 32": r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d",
+        "DE89370400440532013000": r"DE\d{20}", "2001:db8::8a2e:370:7334": r"[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}",
+        "2001:0db8:85a3:0000:0000:8a2e:0370:7334": r"(?:[0-9a-f]{4}:){7}[0-9a-f]{4}",
+    }
+    plain = ["On 2024-01-02 at 12:30:45, 01.02.2023 12:30", "std::map a[1::2] x[::2]", "IN 2024 THE 10 PEOPLE"]
+    docs = spark.createDataFrame([(x, f"See {x}, please.") for x in kinds] + [(x, x) for x in plain], "doc_id string, text string")
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "test key").collect()}
+    for x, kind in kinds.items():
+        new = re.fullmatch(f"See ({kind}), please.", found[x])
+        assert new and new[1] != x, (x, found[x])
+        if x[:2] in ("GB", "DE"):
+            account = new[1].replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert [found[x] for x in plain] == plain
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(words(rng, 40) + (["grumbler"] if i % 4 == 0 else [])), i % 4 == 0) for i in range(600)]

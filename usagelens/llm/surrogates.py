@@ -28,20 +28,43 @@ SYLLABLES = {
     "Cyrillic": "".join(c + v for c in "бвгдзклмнпрстфхжчшцй" for v in "аеиоу"),
 }
 
+# Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(rf"(?:{'|'.join(codes.split())})[0-9]{{2}}(?=(?:[A-Z ]*[0-9]){{6}})(?: ?[0-9A-Z]){{{n - 4}}}" for n, codes in IBAN_COUNTRIES.items())
+HEX = "[0-9A-Fa-f]{1,4}"
+# National phone numbers, written in groups: after a trunk 0, and North American ones.
+NATIONAL = (
+    r"(?<![0-9A-Za-z+]|[0-9][.-])(?:0[1-9](?:[ .-][0-9]{2}){4}"
+    r"|\(?0[1-9][0-9]{1,3}\)?[ /-](?:[0-9]{3}[ -][0-9]{2,3}[ -][0-9]{2}|[0-9]{3,4}[ -]?[0-9]{3,4})"
+    r"|(?:1[ .-])?[2-9][0-9]{2}(?:-[0-9]{3}-|\.[0-9]{3}\.| [2-9][0-9]{2}[ -])[0-9]{4})(?![0-9]|-[0-9])"
+)
+
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NAME = r"\p{Lu}[\p{L}'’-]++"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*\.[A-Za-z]{2,}+",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "secret": r"(?<![0-9A-Za-z])(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{32,64}+(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
-             r"|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
+    "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?(?:[0-9]{2,4}|[0-9](?=(?:[ .-]?[0-9]{2}){3}))(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
+             r"|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|" + NATIONAL,
+    "social": r"(?<![0-9A-Za-z]|[0-9]-)(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z]|-[0-9])",
+    "iban": rf"(?<![0-9A-Za-z])(?:{IBAN})(?![0-9A-Za-z])",
+    # A shortened address begins with a full group, unlike ranges such as 1::2 in program code.
+    "ipv6": rf"(?<![0-9A-Za-z])(?:(?:{HEX}:){{7}}{HEX}|(?=[A-Fa-f:]*[0-9])[0-9A-Fa-f]{{4}}(?::{HEX}){{0,5}}::(?:{HEX}(?::{HEX}){{0,5}})?)(?![0-9A-Za-z]|:[0-9A-Fa-f])",
     "card": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
     "person": rf"(?<!\p{{L}})(?:(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? {NAME}(?: {NAME})?"
               rf"|(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}) {NAME})",
 }
 # Nearly all places of a text fail at the capital letter a person begins with.
 PERSON = r"(?=[A-Z\u0400-\u042F])" + PATTERNS["person"]
-ANY = "|".join([PATTERNS["email"], f"(?=[0-9+(])(?:{PATTERNS['address']}|{PATTERNS['phone']}|{PATTERNS['card']})", PERSON, PATTERNS["secret"]])
+ANY = "|".join([
+    PATTERNS["email"], f"(?={HEX}:){PATTERNS['ipv6']}", f"(?=[A-Z]{{2}}[0-9]{{2}}){PATTERNS['iban']}",
+    f"(?=[0-9+(])(?:{PATTERNS['address']}|{PATTERNS['social']}|{PATTERNS['phone']}|{PATTERNS['card']})", PERSON, PATTERNS["secret"],
+])
 
 
 def literals(values: list[str]) -> Column:
@@ -113,8 +136,8 @@ class Surrogates:
         return F.substring(F.sha2(F.concat_ws("\x1f", F.lit(self.key), F.lit("secret"), x), 256), F.lit(1), F.length(x))
 
     def phone(self, x: Column, attempt: int) -> Column:
-        """Other digits after the country code, in the same places."""
-        code = F.regexp_extract(x, r"^\+[0-9]{1,3}(?=[ .(-])|^\+?", 0)
+        """Other digits in the same places after the country code, or after what marks a national number."""
+        code = F.regexp_extract(x, r"^\+[0-9]{1,3}(?=[ .(-])|^\+|^\(?0[1-9]|^(?:1[ .-])?[2-9]", 0)
         rest = F.substring(x, F.length(code) + 1, F.length(x))
         return F.concat(code, let(rest, lambda r: refilled(r, self.digits(F.regexp_replace(r, "[^0-9]", ""), "phone"))))
 
@@ -128,6 +151,43 @@ class Surrogates:
 
         return refilled(x, let(F.regexp_replace(x, "[^0-9]", ""), other))
 
+    def social(self, x: Column, attempt: int) -> Column:
+        """Another social security number that could have been issued: no part is zero, no area is 666 or above 899."""
+        area, group, serial = (F.split_part(x, F.lit("-"), F.lit(i)).cast("long") for i in (1, 2, 3))
+        pair = self.permuted(area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999), "social")
+        return let(pair, lambda p: F.format_string(
+            "%03d-%02d-%04d", p["l"] + F.when(p["l"] >= 665, 2).otherwise(1), F.floor(p["r"] / 9999) + 1, p["r"] % 9999 + 1
+        ))
+
+    def iban(self, x: Column, attempt: int) -> Column:
+        """Another account of the same country and format; its check digits are right where the real one's are."""
+        def other(plain: Column) -> Column:
+            account = F.substring(plain, F.lit(5), F.length(plain))
+            numbers = F.regexp_replace(account, "[^0-9]", "")
+            shift = self.number(25, "iban letters", numbers).cast("int") + 2
+            letters = F.call_function("translate", account, F.lit(LETTERS), F.substring(F.lit(LETTERS * 2), shift, F.lit(26)))
+            country = F.substring(plain, 1, 2)
+            rest = remainder(F.concat(account, F.substring(plain, 1, 4)))
+            body = refilled(letters, self.digits(numbers, f"iban {attempt}"))
+            return let(body, lambda b: F.concat(
+                country, F.lpad((F.pmod(rest - remainder(F.concat(b, country, F.lit("00"))) - 2, F.lit(97)) + 2).cast("string"), 2, "0"), b
+            ))
+
+        return refilled(x, let(F.regexp_replace(x, " ", ""), other), "[0-9A-Z]")
+
+    def ipv6(self, x: Column, attempt: int) -> Column:
+        """An address with groups of the same lengths: each in turn moves by a number that depends on the others."""
+        def moved(groups: Column, turn: Column) -> Column:
+            def move(group: Column, i: Column) -> Column:
+                others = F.array_join(F.transform(groups, lambda g, j: F.when(i == j, "").otherwise(g)), ":")
+                below = F.pow(F.lit(16), F.length(group)).cast("long")
+                new = F.pmod(F.conv(group, 16, 10).cast("long") + self.number(below, "ipv6", turn, others), below)
+                return F.when((group != "") & (turn % F.size(groups) == i), F.lpad(F.lower(F.hex(new)), F.length(group), "0")).otherwise(group)
+
+            return F.transform(groups, move)
+
+        return let(F.split(F.lower(x), ":"), lambda g: F.array_join(F.aggregate(F.sequence(F.lit(0), 2 * F.size(g) - 1), g, moved), ":"))
+
     def name(self, x: Column, attempt: int) -> Column:
         """Another name: listed given names within their list, further given names (marked f: or m:) and surnames from syllables."""
         cyrillic = x.rlike(r"\p{IsCyrillic}")
@@ -146,18 +206,20 @@ class Surrogates:
         """The surrogate of one atom: an entity, or one name of a person."""
         return (
             F.when(x.contains("@"), self.email(x, attempt)).when(x.rlike(rf"^(?:{PATTERNS['address']})$"), self.address(x, attempt))
-            .when(x.rlike("^[+(]"), self.phone(x, attempt)).when(x.rlike("^[0-9 -]+$"), self.card(x, attempt))
+            .when(x.rlike("^[0-9a-f]*:[0-9a-f:]*$"), self.ipv6(x, attempt)).when(x.rlike("^[A-Z]{2}[0-9]{2}"), self.iban(x, attempt))
+            .when(x.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), self.social(x, attempt))
+            .when(x.rlike(rf"^[+(]|^(?:{NATIONAL})$"), self.phone(x, attempt)).when(x.rlike("^[0-9 -]+$"), self.card(x, attempt))
             .when(x.rlike("^[0-9a-f]{32,}$"), self.secret(x, attempt)).otherwise(self.name(x, attempt))
         )
 
 
-def refilled(text: Column, digits: Column) -> Column:
-    """`text` with its digits replaced in turn by `digits`."""
+def refilled(text: Column, digits: Column, places: str = "[0-9]") -> Column:
+    """`text` with its digits, or what `places` matches, replaced in turn by `digits`."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
     return F.aggregate(
         F.split(text, ""), start,
         lambda done, c: F.when(
-            c.rlike("[0-9]"), F.struct(F.concat(done["text"], F.substring(digits, done["next"], F.lit(1))).alias("text"), (done["next"] + 1).alias("next"))
+            c.rlike(places), F.struct(F.concat(done["text"], F.substring(digits, done["next"], F.lit(1))).alias("text"), (done["next"] + 1).alias("next"))
         ).otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["next"].alias("next"))),
         lambda done: done["text"],
     )
@@ -169,6 +231,14 @@ def luhn_sum(body: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, n: total + F.when(n > 9, n - 9).otherwise(n))
 
 
+def remainder(account: Column) -> Column:
+    """Remainder by 97 of an account number whose letters count from A = 10."""
+    return F.aggregate(
+        F.split(account, ""), F.lit(0),
+        lambda r, c: F.when(c.rlike("[A-Z]"), (r * 100 + F.ascii(c) - 55) % 97).when(c != "", (r * 10 + c.cast("int")) % 97).otherwise(r),
+    )
+
+
 def is_person(entity: Column) -> Column:
     return entity.rlike(r"^\p{L}+\.? \p{Lu}")
 
@@ -186,14 +256,16 @@ def atoms(entity: Column) -> Column:
     gender = F.when(title.isin(FEMALE_TITLES), "f:").otherwise("m:")
     listed = names[0].isin([n for group in GIVEN_NAMES.values() for n in group])
     marked = F.when((F.size(names) == 2) & ~listed, F.array(F.concat(gender, names[0]), F.get(names, F.lit(1)))).otherwise(names)
-    return F.when(is_person(entity), marked).otherwise(F.array(entity))
+    address = entity.rlike("^[0-9A-Fa-f]+:")
+    return F.when(is_person(entity), marked).when(address, F.array(F.lower(entity))).otherwise(F.array(entity))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Texts with surrogates for personal data, one output row per input row.
 
     `docs` has doc_id and text; other columns are ignored.  Detected are mail
-    addresses, IPv4 addresses, phone numbers, card numbers, hexadecimal secrets
+    addresses, IPv4 and IPv6 addresses, phone numbers (national ones if written
+    in groups), card numbers, social security numbers, IBANs, hexadecimal secrets
     and people with a title or a common given name.  A surrogate depends on `key`
     and the entity alone, so an entity has the same one in every text.  It
     keeps kind and format: digit counts and separators, country codes, card
