@@ -204,6 +204,16 @@ def test_surrogates_of_national_numbers_accounts_and_long_addresses(spark):
     assert [found[x] for x in plain] == plain
 
 
+def test_surrogates_that_collide_are_drawn_again(spark, monkeypatch):
+    # invented people and mailboxes; so few syllables make surnames collide
+    monkeypatch.setitem(surrogates.SYLLABLES, "Latin", "babe")
+    names = [f"Mr {c}erg" for c in "ABCDEFGHIJKL"]
+    rows = [(i, f"{name} came.") for i, name in enumerate(names * 2)] + [(98, "Info@Firm.com"), (99, "info@firm.com"), (100, None), (101, "Nobody.")]
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    assert len(found) == len(rows) and found[98] == found[99] != "info@firm.com" and (found[100], found[101]) == (None, "Nobody.")
+    assert len({found[i] for i in range(12)}) == 12 and all(found[i] == found[i + 12] for i in range(12))
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(words(rng, 40) + (["grumbler"] if i % 4 == 0 else [])), i % 4 == 0) for i in range(600)]

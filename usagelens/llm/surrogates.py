@@ -246,7 +246,8 @@ def is_person(entity: Column) -> Column:
 def atoms(entity: Column) -> Column:
     """What of an entity gets a surrogate of its own: the entity, or for a person each name.
 
-    So Anna Berg and Mrs Berg keep a common surname.  A given name that no list
+    Case does not tell mailboxes or IPv6 addresses apart.  Anna Berg and Mrs Berg
+    keep a common surname.  A given name that no list
     holds is marked with the gender of the title before it."""
     titles = FEMALE_TITLES + MALE_TITLES
     words = F.split(entity, " ")
@@ -256,8 +257,8 @@ def atoms(entity: Column) -> Column:
     gender = F.when(title.isin(FEMALE_TITLES), "f:").otherwise("m:")
     listed = names[0].isin([n for group in GIVEN_NAMES.values() for n in group])
     marked = F.when((F.size(names) == 2) & ~listed, F.array(F.concat(gender, names[0]), F.get(names, F.lit(1)))).otherwise(names)
-    address = entity.rlike("^[0-9A-Fa-f]+:")
-    return F.when(is_person(entity), marked).when(address, F.array(F.lower(entity))).otherwise(F.array(entity))
+    any_case = entity.rlike("@|^[0-9A-Fa-f]+:")
+    return F.when(is_person(entity), marked).when(any_case, F.array(F.lower(entity))).otherwise(F.array(entity))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -273,8 +274,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Different entities get different surrogates.  Numbers are permuted, which
     cannot collide; names and mailboxes come from hashes, so all distinct ones
-    are checked against each other and those that collide are drawn again.  A
-    few in 10^5 surnames collide, and only these are listed on the driver.
+    are checked against each other and those that collide are drawn again, into
+    a written table that is joined to the texts.
 
     Returns doc_id, text (a null text stays null) and n_replaced."""
     make = Surrogates(key)
@@ -289,24 +290,30 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("surrogate", make.of_atom(F.col("atom"))),
         "surrogates",
     )
-    drawn_again: dict[str, str] = {}
-    clashes, attempt = distinct, 0
+    changed: DataFrame | None = None
+    current, attempt = distinct, 0
     while True:
-        first = clashes.groupBy("surrogate").agg(F.min("atom").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        losers = clashes.join(first, "surrogate").where("atom != first").select("atom").collect()
-        if not losers:
-            break
         attempt += 1
-        again = docs.sparkSession.createDataFrame([(r["atom"],) for r in losers], "atom string")
-        drawn_again |= {r["atom"]: r["s"] for r in again.select("atom", make.of_atom(F.col("atom"), attempt).alias("s")).collect()}
-        newer = docs.sparkSession.createDataFrame(list(drawn_again.items()), "atom string, surrogate string")
-        clashes = distinct.join(F.broadcast(newer), "atom", "left_anti").unionByName(newer)
+        first = current.groupBy("surrogate").agg(F.min("atom").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        losers = current.join(first, "surrogate").where("atom != first").select("atom")
+        again = stored(losers.withColumn("surrogate", make.of_atom(F.col("atom"), attempt)), "surrogates-again")
+        if again.isEmpty():
+            break
+        changed = again if changed is None else stored(changed.join(again, "atom", "left_anti").unionByName(again), "surrogates-changed")
+        current = distinct.join(changed, "atom", "left_anti").unionByName(changed)
+
+    if changed is not None:
+        # Texts meet their redrawn surrogates by the list of their entities; those without any are spread by their hash.
+        some = F.coalesce(F.size("found") > 0, F.lit(False))
+        lists = found.where(some).select(F.col("found").alias("entities")).distinct()
+        each = lists.select("entities", F.explode("entities").alias("entity")).select("entities", F.explode(atoms(F.col("entity"))).alias("atom")).distinct()
+        redrawn = each.join(changed, "atom").groupBy("entities").agg(F.map_from_entries(F.collect_list(F.struct("atom", "surrogate"))).alias("redrawn"))
+        keyed = found.withColumn("entities", F.when(some, F.col("found")).otherwise(F.array(F.xxhash64("text").cast("string"))))
+        found = keyed.join(redrawn, "entities", "left")
 
     def surrogate(atom: Column) -> Column:
-        if not drawn_again:
-            return make.of_atom(atom)
-        changed = F.create_map(*[F.lit(x) for pair in drawn_again.items() for x in pair])
-        return F.coalesce(F.try_element_at(changed, atom), make.of_atom(atom))
+        new = make.of_atom(atom)
+        return new if changed is None else F.coalesce(F.try_element_at(F.col("redrawn"), atom), new)
 
     def whole(entity: Column) -> Column:
         title = F.regexp_extract(entity, rf"^(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? ", 0)
