@@ -15,3 +15,9 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of values[bounds[i]:bounds[i + 1]] for each i, empty ranges included."""
     total = np.concatenate([np.zeros(1, np.int64), np.cumsum(values, dtype=np.int64)])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct `values`; they are sorted in place."""
+    values.sort()
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values

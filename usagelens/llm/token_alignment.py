@@ -21,13 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm.arrays import spread, sums
+from usagelens.llm.arrays import distinct, spread, sums
 from usagelens.llm.common import read_corpus, stored
 from usagelens.llm.pieces import read_model
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 CHUNK_BYTES = 8_000_000
-KEPT_SEGMENTS = 600_000
+KEPT_SEGMENTS = 500_000
+SLICE_SEGMENTS = 10_000
 SEGMENT_FIELDS = pa.schema([
     ("segment", pa.string()), ("whole", pa.bool_()), ("n_a", pa.int64()), ("n_b", pa.int64()),
     ("n_groups", pa.int64()), ("groups", pa.string()), ("links", pa.list_(pa.int64())),
@@ -97,7 +98,8 @@ class Aligner:
         if len(self.known) > KEPT_SEGMENTS:
             self.known = SEGMENT_FIELDS.empty_table()
         new = segments.filter(pc.is_null(pc.index_in(segments, value_set=self.known["segment"])))
-        self.known = pa.concat_tables([self.known, self.align(new)]).combine_chunks()
+        parts = [self.align(new.slice(at, SLICE_SEGMENTS)) for at in range(0, len(new), SLICE_SEGMENTS)]
+        self.known = pa.concat_tables([self.known, *parts]).combine_chunks()
         return self.known.take(pc.index_in(segments, value_set=self.known["segment"])).combine_chunks()
 
     def align(self, segments: pa.StringArray) -> pa.Table:
@@ -275,14 +277,14 @@ def aligned_chunk(both: Aligner, rows: pa.Table, chunk: int, names: list[str]) -
 
     links = found["links"].chunk(0)
     ends = np.concatenate([[0], np.cumsum(pc.list_value_length(links).to_numpy(zero_copy_only=False))]).astype(np.int64)
-    distinct, places = np.unique(links.flatten().to_numpy(), return_inverse=True)
+    pairs, places = np.unique(links.flatten().to_numpy(), return_inverse=True)
     doc = np.repeat(np.arange(n), np.diff(begin))
     kept = used[has[doc]]
-    once = np.unique(doc[has[doc]] * len(found) + kept)  # a segment counts once for a document, and then a link
+    once = distinct(doc[has[doc]] * len(found) + kept)  # a segment counts once for a document, and then a link
     of_doc, segment = np.divmod(once, max(1, len(found)))
     size = ends[segment + 1] - ends[segment]
-    pair = np.unique(np.repeat(of_doc, size) * len(distinct) + places[spread(ends[segment], size)])
-    docs = np.bincount(pair % max(1, len(distinct)), minlength=len(distinct))
+    pair = distinct(np.repeat(of_doc, size) * len(pairs) + places[spread(ends[segment], size)])
+    docs = np.bincount(pair % max(1, len(pairs)), minlength=len(pairs))
 
     counts = [np.append(sums(x[used], begin) * has, 0) for x in (*(found[c].to_numpy() for c in ("n_a", "n_b", "n_groups")), np.diff(ends))]
     used_by = np.concatenate([[0], np.cumsum(np.diff(begin) * has), [len(kept) + len(ends)]]).astype(np.int32)
@@ -294,7 +296,7 @@ def aligned_chunk(both: Aligner, rows: pa.Table, chunk: int, names: list[str]) -
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(n + 1, chunk)), ids, *[pa.array(c) for c in counts], pa.array([*digests, None]),
         pa.ListArray.from_arrays(pa.array(used_by), pa.array(np.concatenate([kept, ends]).astype(np.int32))),
-        last(distinct, pa.int64()), last(places.astype(np.int32), pa.int32()), last(docs.astype(np.int32), pa.int32()),
+        last(pairs, pa.int64()), last(places.astype(np.int32), pa.int32()), last(docs.astype(np.int32), pa.int32()),
     ], names)
 
 
