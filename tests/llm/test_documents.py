@@ -214,6 +214,14 @@ def test_surrogates_that_collide_are_drawn_again(spark, monkeypatch):
     assert len({found[i] for i in range(12)}) == 12 and all(found[i] == found[i + 12] for i in range(12))
 
 
+def test_surrogates_in_very_long_texts(spark):
+    # made-up runs that look like the beginning of an address or a number
+    runs = ["x@" + "a." * 40_000 + "com", "1 " * 40_000, "a." * 40_000 + "@b.com", "12:" * 30_000, "+1" + " 23" * 30_000, "Anna " * 20_000, "ab0" * 30_000]
+    docs = spark.createDataFrame([(i, f"{t} Mail me@firm.com") for i, t in enumerate(runs)], "doc_id long, text string")
+    found = surrogates.replace_personal_data(docs, "k").collect()
+    assert len(found) == len(runs) and not any("me@firm.com" in r.text for r in found)
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(words(rng, 40) + (["grumbler"] if i % 4 == 0 else [])), i % 4 == 0) for i in range(600)]

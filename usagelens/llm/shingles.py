@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from usagelens.llm.arrays import distinct
+
 SLICE_BYTES = 1 << 21
 CHUNK_BYTES = 1 << 23
 
@@ -105,7 +107,7 @@ def shingle_sets(texts: pa.StringArray, words: int) -> Iterator[np.ndarray]:
         sums = mixed(sums)
         for a, b in zip(begin[:-1].tolist(), begin[1:].tolist()):
             if b - a >= words:
-                yield np.unique(sums[a : b - words + 1])
+                yield distinct(sums[a : b - words + 1])
             elif b > a:
                 yield mixed((hashes[a:b] * PLACES[: b - a]).sum(keepdims=True) + PLACES[-1] * np.uint64(b - a))
             else:
