@@ -14,7 +14,9 @@ from usagelens.functions import json as J
 from usagelens.operators import elements as E
 from usagelens.operators import forecast as FC
 from usagelens.operators import geo, insights
-from usagelens.sources import archives
+from usagelens.operators import profile as P
+from usagelens.plans import forecast_job
+from usagelens.sources import archives, documents
 from usagelens.streaming import forecast_worker
 
 # Deliberately damaged and unusual JSON texts, made up for the test.
@@ -100,3 +102,38 @@ def test_worker_repeats_no_completion_and_stops_on_storage_errors(spark, tmp_pat
     for epoch in (0, 0, 1):  # the batch, its replay and a later delivery of the same message
         handle(requests, epoch)
     assert [(r.message_id, r.job_id, r.status) for r in spark.read.parquet(done).collect()] == [("m1", "7", "Success")]
+
+
+def test_fields_of_the_wrong_json_type_do_not_count(spark):
+    # made-up records; the last element only ends the file
+    texts = [
+        '{"uuid": "a", "unixTimestampUTC": 1650000000000, "clientIP": "1.2.3.4"}', '{"uuid": "a", "unixTimestampUTC": "1650000000001"}',
+        '{"uuid": 7, "unixTimestampUTC": 1650000000002.5, "clientIP": 16909060}', '{"uuid": 7, "unixTimestampUTC": null}', '{"uuid": null}', "{}",
+    ]
+    logs = spark.createDataFrame([("f", 1650000000000, i, t) for i, t in enumerate(texts)], "file_name string, server_ms long, pos int, record string")
+    elements = E.distinct_elements(logs)
+    records = E.profile_records(elements)
+    assert [tuple(r) for r in P.client_ms(records).collect()] == [("f", 0, "a", 1650000000000)]
+    assert [tuple(r) for r in P.top_clients(records).collect()] == [("a", 2)]
+    assert [r.client_ip for r in geo.client_ips(elements).collect()] == ["1.2.3.4"]
+    dated = {r.pos for r in E.tolerant_records(elements, clock="client").collect()}
+    assert dated == {0}
+
+
+def test_strings_in_documents_are_no_records(spark):
+    # a made-up document; two of its elements are strings that hold an object's text
+    items = ['{"uuid": "a"}', '"{\\"uuid\\": \\"b\\"}"', '"\\u007b\\"uuid\\": 1}"', '"x"', '{"k": ["{}"]}', "null"]
+    text = '{"unixTimestampUTCAtServer": 1650000000000, "clientAnalytics": [' + ", ".join(items) + "]}"
+    parsed = documents.parse_documents(spark.createDataFrame([("d", text)], "doc_id string, value string"))
+    assert [r.is_object for r in documents.document_elements(parsed).orderBy("pos").collect()] == [True, False, False, False, True, False]
+
+
+def test_a_segment_that_cannot_be_fitted_leaves_others_served(spark, tmp_path):
+    days = [dt.date(2022, 1, 1) + dt.timedelta(days=i) for i in range(9)]
+    rows = [(d, p, "Japan", None if p == "mac" and i == 3 else 5 + i) for p in ("win", "mac") for i, d in enumerate(days)]
+    daily = spark.createDataFrame(rows, "date date, platform string, country string, users long")
+    asked = spark.createDataFrame([("win", "Japan"), ("mac", "Japan"), ("linux", "Peru")], "platform string, country string")
+    status = forecast_job.fit_and_store(spark, daily, asked, str(tmp_path / "predictions"))
+    assert {r.platform: r.status for r in status.collect()} == {"win": "Success", "mac": "Failed", "linux": "InsufficientData"}
+    stored = spark.read.parquet(str(tmp_path / "predictions"))
+    assert {r.platform for r in stored.select("platform").distinct().collect()} == {"win"}

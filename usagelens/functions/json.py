@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 CORRUPT_FIELD = "_corrupt_record"
 
-# Top-level fields of a client record that any job reads.  Every field is a
-# string so no value can fail type conversion.
+# Top-level fields of a client record that any job reads.  The clock counts only
+# as a JSON integer; the other fields are strings, so no value can fail type conversion.
 RECORD_DDL = (
-    "struct<uuid: string, unixTimestampUTC: string, numEventsTotal: string, "
+    "struct<uuid: string, unixTimestampUTC: bigint, numEventsTotal: string, "
     "clientIP: string, geolocation: string, geoLocation: string, events: string, "
     f"{CORRUPT_FIELD}: string>"
 )
@@ -26,7 +26,7 @@ RECORD_DDL = (
 # The same fields under names that differ in more than case, so both spellings
 # of the location can be addressed; a struct cast renames fields by position.
 RECORD_FIELDS_DDL = (
-    "struct<uuid: string, unixTimestampUTC: string, numEventsTotal: string, "
+    "struct<uuid: string, unixTimestampUTC: bigint, numEventsTotal: string, "
     "clientIP: string, geo_lower: string, geo_camel: string, events: string, "
     f"{CORRUPT_FIELD}: string>"
 )
@@ -42,10 +42,10 @@ _END = "end of text"
 
 
 def parse_record(text: Column) -> Column:
-    """Parse an element's text into the string-field record struct.
+    """Parse an element's text into the record struct.
 
-    The corrupt-record field is set when the text is not a JSON object
-    (invalid JSON, or valid JSON of another kind)."""
+    The corrupt-record field is set when the text is not a JSON object (invalid
+    JSON, or valid JSON of another kind) or its clock is no integer."""
     return F.from_json(text, RECORD_DDL, PARSE_OPTIONS).cast(RECORD_FIELDS_DDL)
 
 
@@ -90,11 +90,11 @@ _EVENTS = (
     "THEMES: struct<editorTheme: map<string, string>>>"
 )
 FACT_RECORD_DDL = (
-    f"struct<uuid: string, unixTimestampUTC: string, geolocation: {_GEO}, geoLocation: {_GEO}, "
+    f"struct<uuid: string, unixTimestampUTC: bigint, geolocation: {_GEO}, geoLocation: {_GEO}, "
     f"events: {_EVENTS}>"
 )
 FACT_RECORD_FIELDS_DDL = (
-    f"struct<uuid: string, unixTimestampUTC: string, geo_lower: {_GEO}, geo_camel: {_GEO}, "
+    f"struct<uuid: string, unixTimestampUTC: bigint, geo_lower: {_GEO}, geo_camel: {_GEO}, "
     f"events: {_EVENTS}>"
 )
 
@@ -119,6 +119,7 @@ def geo_value(geo: Column, field: str) -> Column:
     return F.coalesce(geo[field], F.lit(""))
 
 
-def integer_value(text: Column) -> Column:
-    """The value of a JSON number text when it is an integer that fits a bigint."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+def string_field(json_text: Column, name: str) -> Column:
+    """A top-level field of a JSON object when it is a JSON string, else NULL."""
+    value = F.from_json(json_text, f"struct<{name}: variant>", {"allowSingleQuotes": "false"})[name]
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))

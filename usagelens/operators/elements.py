@@ -118,13 +118,13 @@ def tolerant_records(elements: DataFrame, clock: str = "server") -> DataFrame:
     p = e.select("file_name", "pos", "server_ms", J.parse_fact_record(F.col("record")).alias("p"))
     geo = F.when(F.col("p.geo_lower").isNotNull(), F.col("p.geo_lower")).otherwise(F.col("p.geo_camel"))
     usage = F.col("p.events.usage")
-    ms = F.col("server_ms") if clock == "server" else J.integer_value(F.col("p.unixTimestampUTC"))
+    ms = F.col("server_ms") if clock == "server" else F.col("p.unixTimestampUTC")
     # The parsed fields leave through a one-row generator: consumers that
     # filter on them cannot have the filter pushed below it, which would
     # re-run the parse inside the filter.
     fields = F.struct(
         F.col("p.uuid").alias("client_id"),
-        J.integer_value(F.col("p.unixTimestampUTC")).alias("client_ms"),
+        F.col("p.unixTimestampUTC").alias("client_ms"),
         J.geo_value(geo, "continent").alias("continent"),
         J.geo_value(geo, "country").alias("country"),
         J.geo_value(geo, "city").alias("city"),

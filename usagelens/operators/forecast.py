@@ -91,13 +91,27 @@ def _trend(degree: int):
     return solve
 
 
-def _fitter(horizon_start: dt.date | None, horizon_days: int, degree: int, origin: dt.date):
-    """A self-contained grouped function for executors: fitted and forecast rows of a segment."""
+def _fitter(horizon_start: dt.date | None, horizon_days: int, degree: int, origin: dt.date, report_failures: bool = False):
+    """A self-contained grouped function for executors: fitted and forecast rows of a segment.
+
+    With `report_failures`, a segment that can't be fitted gives one row of type
+    'failed' instead of failing the job."""
     solve = _trend(degree)
 
     def fit(pdf):
         import pandas as pd
 
+        try:
+            return fitted(pdf)
+        except Exception:
+            if not report_failures:
+                raise
+            labels = {"platform": pdf["platform"].iloc[0], "country": pdf["country"].iloc[0]}
+            return pd.DataFrame([{"date": None, "day": 0, "users": 0, "prediction": 0.0, **labels, "type": "failed"}])
+
+    def fitted(pdf):
+        import pandas as pd
+
         cols = ["date", "day", "users", "prediction", "platform", "country", "type"]
         pdf = pdf.sort_values("date")
         if pdf["date"].nunique() < degree + 1 or horizon_start is None:
@@ -123,12 +137,13 @@ def _fitter(horizon_start: dt.date | None, horizon_days: int, degree: int, origi
 
 def forecast_segments(series: DataFrame, horizon_start: dt.date | None,
                       horizon_days: int = HORIZON_DAYS, degree: int = DEGREE,
-                      origin: dt.date = ORIGIN) -> DataFrame:
+                      origin: dt.date = ORIGIN, report_failures: bool = False) -> DataFrame:
     """Fitted (type 'train') and forecast (type 'test') rows of every segment in
     `series` with at least degree + 1 dates.  Test rows run from horizon_start
-    through horizon_days later, with users 0."""
+    through horizon_days later, with users 0.  With `report_failures`, a segment
+    that can't be fitted gives one row of type 'failed'."""
     return series.groupBy("platform", "country").applyInPandas(
-        _fitter(horizon_start, horizon_days, degree, origin), PREDICTION_DDL
+        _fitter(horizon_start, horizon_days, degree, origin, report_failures), PREDICTION_DDL
     )
 
 

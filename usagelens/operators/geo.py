@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import ip as IP
+from usagelens.functions import json as J
 
 BLOCK_BITS = 16
 
@@ -82,8 +83,8 @@ def lookup_ranges(addresses: DataFrame, ip_ranges: DataFrame, addr_col: str = "i
 
 
 def client_ips(elements: DataFrame) -> DataFrame:
-    """(file_name, pos, server_ms, record, client_ip) of object elements with a clientIP field."""
-    ipf = F.from_json(F.col("record"), "struct<clientIP: string>")["clientIP"]
+    """(file_name, pos, server_ms, record, client_ip) of object elements whose clientIP is a JSON string."""
+    ipf = J.string_field(F.col("record"), "clientIP")
     return (
         elements.where(F.col("is_object"))
         .select("file_name", "pos", "server_ms", "record", ipf.alias("client_ip"))

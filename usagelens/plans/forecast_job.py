@@ -2,7 +2,7 @@
 
 The training table is the daily users rollup written unpartitioned.  Writes
 replace only the folders of the segments fitted in the run, record a status
-per segment (Success or InsufficientData) and refresh the catalogued
+per segment (Success, InsufficientData or Failed) and refresh the catalogued
 partitions so readers see the new segments.
 """
 
@@ -22,13 +22,22 @@ def fit_and_store(spark: SparkSession, daily_users: DataFrame, segments: DataFra
     """Fit the requested segments (all when `segments` is None) and store them.
 
     Returns the per-segment status rows (platform, country, n_days, status),
-    including requested pairs without any data (n_days 0)."""
+    including requested pairs without any data (n_days 0).  A segment that
+    can't be fitted has the status Failed; the others are stored all the same."""
     series = FC.training_series(daily_users)
     if segments is not None:
         series = series.join(segments.select("platform", "country").distinct(), ["platform", "country"], "left_semi")
-    preds = FC.forecast_segments(series, FC.last_date(daily_users), **kw)
-    PR.write_predictions(preds, predictions_root)
+    preds = FC.forecast_segments(series, FC.last_date(daily_users), report_failures=True, **kw).persist()
+    try:
+        PR.write_predictions(preds.where("type != 'failed'"), predictions_root)
+        failed = preds.where("type = 'failed'").select("platform", "country").collect()  # at most one row a segment
+    finally:
+        preds.unpersist()
     status = FC.segment_status(series)
+    if failed:
+        fault = spark.createDataFrame(failed, "platform string, country string").withColumn("fault", F.lit("Failed"))
+        status = status.join(F.broadcast(fault), ["platform", "country"], "left")
+        status = status.withColumn("status", F.coalesce("fault", "status")).drop("fault")
     if segments is not None:
         status = (
             segments.select("platform", "country").distinct()

@@ -3,11 +3,12 @@
 Requests arrive as rows (message_id, sent_at, body).  Each micro-batch
 normalises its requests, refits the distinct requested segments from the
 training table, replaces only those segments' prediction folders and writes
-one completion per request (Success or InsufficientData, echoing its JobId).
+one completion per request (Success, InsufficientData or Failed, echoing its
+JobId): a segment that can't be fitted does not keep others waiting.
 
 A batch's completions fill a folder of their own, which a repeated batch
-replaces, and a message completed in an earlier batch gets no second one.  An
-error, such as a missing training table, stops the stream before the batch
+replaces, and a message completed in an earlier batch gets no second one.  A
+storage error, such as a missing training table, stops the stream before the batch
 counts as done, so a restart serves its requests again.
 """
 
