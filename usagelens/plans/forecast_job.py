@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.operators import forecast as FC
+from usagelens.session import new_output_dir
 from usagelens.sources import predictions as PR
 
 STATUS_FOLDER = "_segment_status"
@@ -52,6 +53,41 @@ def fit_and_store(spark: SparkSession, daily_users: DataFrame, segments: DataFra
     return status
 
 
+def stale_segments(daily_users: DataFrame, stored: DataFrame) -> DataFrame:
+    """(platform, country, gone): segments whose stored predictions no longer follow from the daily users.
+
+    Their series changed, their horizon starts on another date, or they are
+    gone: too few dates are left to fit.  A series has one entry per day."""
+    segment, entry = ["platform", "country"], F.struct("date", "users")
+    now = FC.training_series(daily_users).groupBy(*segment).agg(F.sort_array(F.collect_list(entry)).alias("now"))
+    had = stored.groupBy(*segment).agg(
+        F.sort_array(F.collect_list(F.when(F.col("type") == "train", entry))).alias("had"),
+        F.min(F.when(F.col("type") == "test", F.col("date"))).alias("start"),
+    )
+    both = now.where(F.size("now") > FC.DEGREE).join(had, segment, "full")
+    current = F.col("now").eqNullSafe(F.col("had")) & F.col("start").eqNullSafe(F.lit(FC.last_date(daily_users)).cast("date"))
+    return both.where(~current).select(*segment, F.col("now").isNull().alias("gone"))
+
+
+def update_predictions(spark: SparkSession, daily_users: DataFrame, predictions_root: str, table: str | None = None) -> int:
+    """Fit only the segments whose stored predictions are stale, and empty those that are gone.
+
+    Returns their number; with none, nothing is written."""
+    PR.create_predictions(spark, predictions_root)
+    # Written first: the comparison must not run again once predictions change.
+    found = new_output_dir(spark, "stale-segments")
+    stale_segments(daily_users, PR.read_predictions(spark, predictions_root)).write.parquet(found)
+    stale = spark.read.parquet(found)
+    gone = [(r.platform, r.country) for r in stale.where("gone").collect()]  # at most one row a segment
+    if gone:
+        PR.clear_segments(spark, predictions_root, gone)
+    changed = stale.where("not gone")
+    n_changed = changed.count()
+    if n_changed:
+        fit_and_store(spark, daily_users, changed, predictions_root, table)
+    return len(gone) + n_changed
+
+
 def run_segment(spark: SparkSession, training_path: str, predictions_root: str,
                 platform: str, country: str, table: str | None = None) -> float | None:
     """Fit one segment from the training table, store it and return its in-sample R²."""

@@ -7,6 +7,8 @@ read back as NULL), so it is stored as a reserved token and decoded on read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +50,33 @@ def write_predictions(df: DataFrame, root: str) -> str:
     return root
 
 
+def create_predictions(spark: SparkSession, root: str) -> None:
+    """An empty predictions table where none exists yet; an existing one stays as it is."""
+    spark.createDataFrame([], PREDICTIONS_SCHEMA).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(root)
+
+
+def clear_segments(spark: SparkSession, root: str, segments: list[tuple[str, str]]) -> None:
+    """Remove all rows of the given (platform, country) segments, through a temporary external table."""
+
+    def literal(label: str) -> str:
+        text = (label or EMPTY_LABEL_TOKEN).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{text}'"
+
+    name = f"clear_{uuid.uuid4().hex[:12]}"
+    register_predictions_table(spark, name, root)
+    try:
+        refresh_partitions(spark, name)
+        for platform, country in segments:
+            for kind in ("train", "test"):
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {name} "
+                    f"PARTITION (platform = {literal(platform)}, country = {literal(country)}, type = '{kind}') "
+                    "SELECT CAST(NULL AS DATE), CAST(NULL AS INT), CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE) FROM (SELECT 1) WHERE false"
+                )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def decode_labels(df: DataFrame) -> DataFrame:
     others = [c for c in df.columns if c not in PARTITION_COLUMNS]
     return df.select(*others, *[_decode(c) for c in PARTITION_COLUMNS if c in df.columns])
