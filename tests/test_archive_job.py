@@ -6,9 +6,11 @@ import json
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from usagelens.plans import archive_job as AJ
 from usagelens.session import new_output_dir
+from usagelens.sources.tables import write_rollup
 
 RANGE_DDL = (
     "range_id bigint, ip_from bigint, ip_to bigint, continent struct<names: struct<en: string>>, "
@@ -82,3 +84,12 @@ def test_a_stopped_step_is_taken_in_again(spark, ranges, tmp_path, monkeypatch):
     assert [r.file_name for r in AJ.stored_documents(spark, root).collect()] == ["one.json"]
     assert AJ.take_in_new(spark, str(tmp_path), ranges, root) == 1
     assert sorted(r.file_name for r in AJ.stored_documents(spark, root).collect()) == ["one.json", "two.json"]
+
+
+def test_themes_are_stored_by_count(spark):
+    rows = [("2022-04-15", f"theme {n}", n) for n in (3, 9, 1, 7)] + [("2022-04-16", "theme", n) for n in (2, 5)]
+    counts = spark.createDataFrame(rows, "date string, theme string, theme_count bigint").repartition(3)
+    path = write_rollup(counts, new_output_dir(spark, "themes"), "theme_count")
+    files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.collect_list("theme_count").alias("stored")).collect()
+    assert sorted(n for r in files for n in r.stored) == [1, 2, 3, 5, 7, 9]
+    assert all(r.stored == sorted(r.stored, reverse=True) for r in files)

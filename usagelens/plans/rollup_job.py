@@ -19,6 +19,7 @@ ROLLUP_FOLDERS = {
     "event_metrics": "live_preview",
     "theme": "theme",
 }
+HIGHEST_FIRST = {"theme": "theme_count"}
 
 
 def run_rollups(spark: SparkSession, facts: Facts, output_uri: str) -> dict[str, str]:
@@ -31,7 +32,7 @@ def run_rollups(spark: SparkSession, facts: Facts, output_uri: str) -> dict[str,
         r = rollups_from_facts(facts, active_days)
         out = {}
         for name, folder in ROLLUP_FOLDERS.items():
-            out[name] = tables.write_rollup(getattr(r, name), f"{output_uri.rstrip('/')}/{folder}")
+            out[name] = tables.write_rollup(getattr(r, name), f"{output_uri.rstrip('/')}/{folder}", HIGHEST_FIRST.get(name))
         return out
     finally:
         active_days.unpersist()

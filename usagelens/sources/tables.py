@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_facts(df: DataFrame, path: str) -> str:
@@ -20,9 +21,14 @@ def write_facts(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_rollup(df: DataFrame, path: str) -> str:
-    """Date-partitioned rollup; fails when the folder already exists."""
-    df.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(path)
+def write_rollup(df: DataFrame, path: str, highest_first: str | None = None) -> str:
+    """Date-partitioned rollup; fails when the folder already exists.
+
+    With `highest_first`, each file holds its date's rows in falling order of that column."""
+    spread = df.hint("rebalance", "date")
+    if highest_first:
+        spread = spread.sortWithinPartitions("date", F.desc(highest_first))
+    spread.write.mode("errorifexists").partitionBy("date").parquet(path)
     return path
 
 
