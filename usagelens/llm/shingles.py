@@ -9,8 +9,8 @@ import pyarrow as pa
 
 from usagelens.llm.arrays import distinct
 
-SLICE_BYTES = 1 << 21
-CHUNK_BYTES = 1 << 23
+SLICE_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 21
 
 _random = np.random.default_rng(11)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
