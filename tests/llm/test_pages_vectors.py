@@ -41,6 +41,15 @@ def test_names_of_articles_and_headings_hide_nothing():
     assert page_text.main_text(page).split("\n\n") == text
 
 
+def test_compound_names_of_surroundings():
+    around = ["user-comments", "comments-wrapper", "cookie-notice-container", "related-stories", "ad-block", "ad_slot top"]
+    kept = ["related-work", "has-sidebar", "post-content", "main-content", "no-comment-needed", "page", "--"]
+    line = "This sentence stands in a block that is called"
+    page = "".join(f'<div class="{name}"><p>{line} {name}.</p></div>' for pair in zip(kept, [*around, "ads"]) for name in pair)
+    assert page_text.main_text(page).split("\n\n") == [f"{line} {name}." for name in kept]
+    assert page_text.main_text(f"<article>{page}</article>").split("\n\n") == [f"{line} {name}." for name in kept]
+
+
 def test_hidden_elements_end_where_they_should():
     page = (
         '<article><p>One <svg class="icon"/> two.<p><button-group>Three.</button-group><p><svg><text>no</text></svg>Four.'

@@ -37,6 +37,11 @@ AROUND_NAMES = set(
     "newsletter-signup page-footer post-comments related-articles related-posts share-bar share-buttons share-links side-bar "
     "site-footer site-header site-nav site-navigation social-icons social-links social-media social-share widget-area".split()
 )
+# Words that name no content of their own beside such a name, as in "user-comments" or "cookie-notice-container".
+FILLERS = set(
+    "area articles bar block blocks body box buttons container content footer form group inner items links list main outer page "
+    "panel policy post posts reader region section site slot stories top unit user users wrap wrapper".split()
+)
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -113,6 +118,15 @@ words linked words_before linked_before words_after linked_after place main
 """
 
 
+@lru_cache(maxsize=4096)
+def names_surroundings(name: str) -> bool:
+    """Whether a class name, id or role stands for what surrounds an article.
+
+    It does when it is listed, or made of listed words and fillers alone; "related-work" and "has-sidebar" are not."""
+    parts = set(re.split("[-_]+", name)) - {""}
+    return name in AROUND_NAMES or bool(parts & AROUND_NAMES) and parts <= AROUND_NAMES | FILLERS
+
+
 class Block(NamedTuple):
     """A run of text between two block elements."""
 
@@ -173,7 +187,7 @@ def text_blocks(html: str) -> list[Block]:
                         break
             elif tag not in ("p", "hr", "meta", "link", "input", "html", "body", "head"):
                 _, place, inside = opened[-1]
-                named = {w for m in NAMES.findall(token["attributes"]) for w in "".join(m).lower().split()} & AROUND_NAMES
+                named = any(names_surroundings(w) for m in NAMES.findall(token["attributes"]) for w in "".join(m).lower().split())
                 # A reader's comment is often an article element of its own, among the comments.
                 if tag in ARTICLE and not (inside and place == -1 and named):
                     place, inside = 1, True
