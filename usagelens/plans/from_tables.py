@@ -24,7 +24,7 @@ from usagelens.operators import elements as E
 from usagelens.operators import facts as FX
 from usagelens.operators import profile as P
 from usagelens.operators import rollups as R
-from usagelens.plans import etl, forecast_job
+from usagelens.plans import erasure, etl, forecast_job, nightly_job
 from usagelens.plans.facts import Facts, active_days_from_log_records, facts_from_log_records
 from usagelens.session import new_output_dir
 from usagelens.sources import predictions as PR
@@ -199,6 +199,20 @@ def sample_log_files(spark: SparkSession, root: str) -> DataFrame:
     return P.sample_log_files(_elements(spark, root))
 
 
+# ---- privacy requests ----------------------------------------------------------
+
+def erase_clients(spark: SparkSession, root: str, client_ids: list[str] | None = None) -> DataFrame:
+    """Build the dashboard's tables, erase clients from all of them and read the daily users back.
+
+    By default the clients that sent the most records are erased."""
+    if client_ids is None:
+        client_ids = [r.client_id for r in top_clients(spark, root).collect()]
+    out = new_output_dir(spark, "erasure")
+    nightly_job.take_in(spark, read_log_records(spark, root), out, night=0)
+    erasure.erase(spark, client_ids, out)
+    return nightly_job.read_users(spark, out).select("date", "platform", "country", "users")
+
+
 # ---- forecasts ---------------------------------------------------------------
 
 def training_users_table(spark: SparkSession, root: str) -> DataFrame:
