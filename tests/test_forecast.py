@@ -9,6 +9,7 @@ import pytest
 
 from usagelens.operators import forecast as FC
 from usagelens.sources import predictions as PR
+from usagelens.streaming import forecast_worker
 
 ORIGIN = dt.date(2021, 9, 1)
 
@@ -115,3 +116,15 @@ def test_backtest_scores_only_the_held_out_days(spark):
 
 def test_backtest_of_an_empty_table_is_empty(spark):
     assert FC.backtest(_daily(spark, [])).collect() == []
+
+
+def test_request_stream_reads_a_file_and_a_folder(spark, tmp_path):
+    table = spark.createDataFrame([("m1", "{}"), ("m2", "{}")], "message_id string, body string")  # made up for the test
+    table.repartition(2).write.parquet(f"{tmp_path}/folder/forecast_requests.parquet")
+    table.toPandas().to_parquet(tmp_path / "forecast_requests.parquet")
+    for root in (tmp_path, tmp_path / "folder"):
+        seen = []
+        stream = forecast_worker.request_stream(spark, str(root)).writeStream
+        query = stream.foreachBatch(lambda rows, _: seen.extend(r.message_id for r in rows.collect()))
+        query.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+        assert sorted(seen) == ["m1", "m2"]

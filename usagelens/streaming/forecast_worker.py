@@ -56,9 +56,10 @@ def start_worker(spark: SparkSession, requests: DataFrame, training_path: str, p
 
 
 def request_stream(spark: SparkSession, folder: str, table_file: str = "forecast_requests.parquet") -> DataFrame:
-    """The request table of a data folder as a file stream."""
+    """The request table of a data folder, a single file or a folder of files, as a file stream."""
     schema = spark.read.parquet(f"{folder}/{table_file}").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", table_file).parquet(folder)
+    # A stream takes a plain path for a folder; a pattern may also match a file.
+    return spark.readStream.schema(schema).parquet(f"{folder}/{{{table_file}}}")
 
 
 def completions(spark: SparkSession, completions_path: str) -> DataFrame:
