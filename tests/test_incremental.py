@@ -36,6 +36,13 @@ def test_a_changed_upload_replaces_its_facts_and_rollups(spark, tmp_path):
     assert "2022-03-06" not in affected
 
 
+def test_a_merge_gathers_each_partition_before_writing(spark, tmp_path):
+    rows = [(f"f{i}", MARCH + i % 3 * DAY, 0, _record(f"c{i}", "save")) for i in range(60)]
+    INC.merge_batch(spark, spark.createDataFrame(rows, DDL).repartition(6), str(tmp_path / "store"), str(tmp_path / "facts"), batch=0)
+    assert len(list(tmp_path.glob("facts/usage/date=*/*.parquet"))) == 3
+    assert len(list(tmp_path.glob("store/bucket=*/*.parquet"))) == len(list(tmp_path.glob("store/bucket=*")))
+
+
 def test_server_time_of_a_file_is_its_largest(spark):
     rows = [("f", None, 0, "{}"), ("f", 5, 1, "{}"), ("f", 9, 1, "{}"), ("g", None, 0, "{}")]
     got = {(r.file_name, r.pos): r.server_ms for r in E.distinct_elements(spark.createDataFrame(rows, DDL)).collect()}
