@@ -5,12 +5,16 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from usagelens.llm import exact_dedup, jaccard_join, license_scan, mixture, pieces, sharding, surrogates, toxicity
+from usagelens.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, kept string, size int, key int, position int"
 
@@ -65,6 +69,10 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(found[i : i + 5]) for i in range(len(found) - 4)} if len(found) >= 5 else ({tuple(found)} if found else set())
 
 
+def tokens(text: str | None) -> np.ndarray:
+    return next(shingle_sets(pa.array([text or ""]), 5))
+
+
 @pytest.mark.parametrize("few, many", [(8, 32), (2, 2)])
 def test_near_duplicates_find_every_link(docs, monkeypatch, few, many):
     monkeypatch.setattr(jaccard_join, "FEW", few)
@@ -79,6 +87,25 @@ def test_near_duplicates_find_every_link(docs, monkeypatch, few, many):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_common_tokens_are_collected_as_bits(docs):
+    held = Counter(int(t) & ((1 << jaccard_join.COMMON_BITS) - 1) for _, text, _ in corpus() for t in tokens(text))
+    table = jaccard_join.common_tokens(docs, 5, 8)
+    assert table.nbytes == 1 << (jaccard_join.COMMON_BITS - 3)
+    assert set(np.flatnonzero(np.unpackbits(table, bitorder="little"))) == {t for t, n in held.items() if n >= 8}
+
+
+def test_similar_sets_share_a_key_whatever_counts_as_common():
+    rng = np.random.default_rng(5)
+    for size in (8, 40, 70, 300, 1000):
+        both = np.sort(rng.integers(1, 1 << 63, size, dtype=np.uint64))
+        a, b = np.delete(both, slice(0, size // 8)), np.delete(both, slice(size // 2, size // 2 + size // 8))
+        assert 100 * (len(a) + len(b) - size) >= 75 * size
+        for share in (0, 0.5, 1):
+            marks = np.packbits(rng.random(1 << 16) < share)
+            for keys in (jaccard_join.lane_keys, jaccard_join.token_keys):
+                assert len(np.intersect1d(keys(a, marks, 75), keys(b, marks, 75)))
+
+
 def test_mixture_meets_targets_and_repeats(docs):
     rows = mixture.mix(docs).collect()
     assert sorted(rows) == sorted(mixture.mix(docs.repartition(3)).collect())
