@@ -8,6 +8,7 @@ import os
 import pytest
 
 from usagelens.functions.labels import ALL
+from usagelens.operators import batch as B
 from usagelens.operators import dashboard as D
 from usagelens.operators import forecast as FC
 from usagelens.plans import from_tables as Q
@@ -81,3 +82,17 @@ def test_every_route_matches_single_queries(spark, batch):
         else:
             continue
         assert got == want, (r.route, r.request_id)
+
+
+def test_requests_spread_over_their_dates_are_not_broadcast(spark):
+    many = spark.range(10**9).selectExpr(
+        "date_from_unix_date(int(id % 9999)) date", "string(id) platform", "string(id) country", "string(id) usage_type",
+        "string(id) language", "id n",
+    )
+    rollups = [many.withColumnRenamed("n", measure) for measure in ("users", "returned_count", "usage_count")]
+    requests = spark.createDataFrame(
+        [(1, "active_users", "", "", "", "")], "request_id long, route string, start_date string, end_date string, country string, platform string"
+    )
+    codes = spark.createDataFrame([("FR", "France")], "code string, country string")
+    plan = B.answer_requests(requests, *rollups, codes)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1  # only the country codes

@@ -97,7 +97,8 @@ def answer_requests(requests: DataFrame, daily_users: DataFrame, daily_returned:
     routes = []
 
     def for_route(name):
-        return req.where(F.col("route") == name)
+        # A row for each request and date: far more than the size of the request table suggests, so never broadcast.
+        return req.where(F.col("route") == name).hint("merge")
 
     users_cp = _labelled(daily_users, "users", ["date"], ["platform", "country"])
     for name in ("active_users",):
