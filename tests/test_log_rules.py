@@ -137,3 +137,13 @@ def test_a_segment_that_cannot_be_fitted_leaves_others_served(spark, tmp_path):
     assert {r.platform: r.status for r in status.collect()} == {"win": "Success", "mac": "Failed", "linux": "InsufficientData"}
     stored = spark.read.parquet(str(tmp_path / "predictions"))
     assert {r.platform for r in stored.select("platform").distinct().collect()} == {"win"}
+
+
+def test_a_document_is_read_whole_and_not_per_element(spark):
+    # Made up for the test.
+    texts = spark.createDataFrame([("a", '{"unixTimestampUTCAtServer": 1, "clientAnalytics": [{}, {}]}')], "doc_id string, value string")
+    elements = documents.document_elements(documents.parse_documents(texts.repartition(2)))
+    assert [r.pos for r in elements.orderBy("pos").collect()] == [0, 1]
+    plan = elements._jdf.queryExecution().optimizedPlan().toString()
+    after_explode = plan.split("Generate posexplode")[0]
+    assert "value#" not in after_explode and "from_json" not in after_explode
