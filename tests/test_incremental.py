@@ -52,3 +52,18 @@ def test_server_time_of_a_file_is_its_largest(spark):
 def test_daily_users_reads_the_raw_log_once(spark, data_root):
     plan = Q.daily_users(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_replaced_partitions_are_computed_once(spark, tmp_path):
+    path, seen = str(tmp_path / "table"), spark.sparkContext.accumulator(0)
+    INC.replace_partitions(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "n int, part string"), path, "part")
+
+    def counted(batches):
+        for rows in batches:
+            seen.add(len(rows))
+            yield rows
+
+    new = spark.createDataFrame([(4, "a")], "n int, part string").mapInPandas(counted, "n int, part string")
+    INC.replace_partitions(new, path, "part", ["a", "b"])
+    assert seen.value == 1
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(3, "c"), (4, "a")]
