@@ -75,3 +75,14 @@ def test_documents_without_elements_and_long_ones(written):
 def test_other_texts_are_reported_and_not_written(written, parsed):
     assert {"cut", "blank", "null"}.isdisjoint(written)
     assert {r.doc_id for r in DP.unreadable_documents(parsed).collect()} == {"cut", "blank", "null"}
+
+
+def test_a_large_batch_leaves_in_small_ones():
+    import pyarrow as pa
+
+    n = 2 * DP.DOCUMENTS_AT_ONCE + 1
+    columns = {"doc_id": range(n), "server_ms": [None] * n, "value": [_document(ELEMENTS)] * n, "places": [None] * n}
+    arrays = [pa.array(columns["doc_id"]), pa.array(columns["server_ms"], pa.int64()), pa.array(columns["value"]), pa.array(columns["places"], pa.string())]
+    parts = list(DP._document_editor()([pa.RecordBatch.from_arrays(arrays, list(columns))]))
+    assert [p.num_rows for p in parts] == [DP.DOCUMENTS_AT_ONCE] * 2 + [1]
+    assert [i for p in parts for i in p.column("doc_id").to_pylist()] == list(range(n))

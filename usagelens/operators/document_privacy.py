@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from usagelens.functions import ip as IP
 from usagelens.operators.geo import lookup_ranges
 
-EDITED_DDL = "document string, n_elements int, n_replaced int"
+DOCUMENTS_AT_ONCE = 100  # edited before they are passed on, so that a task holds few texts twice
 
 
 def _document_editor():
-    """A self-contained batch function (standard library and pandas only), shipped by value."""
+    """A self-contained batch function (standard library and Arrow only), shipped by value."""
+    at_once = DOCUMENTS_AT_ONCE
 
-    def edit_all(documents, places):
+    def edit_all(batches):
         import json
         import re
 
-        import pandas as pd
+        import pyarrow as pa
 
         replaced_fields = ("clientIP", "geolocation", "geoLocation")
         nowhere = {"continent": "", "country": "", "city": ""}
@@ -67,8 +68,17 @@ def _document_editor():
                     n_replaced += 1
             return "".join(out) + text[copied:], n_elements, n_replaced
 
-        rows = [edit(text, json.loads(known) if known else {}) for text, known in zip(documents, places)]
-        return pd.DataFrame(rows, columns=["document", "n_elements", "n_replaced"])
+        for batch in batches:
+            for begin in range(0, batch.num_rows, at_once):
+                part = batch.slice(begin, at_once)
+                texts, places = part.column("value").to_pylist(), part.column("places").to_pylist()
+                rows = [edit(text, json.loads(known) if known else {}) for text, known in zip(texts, places)]
+                document, n_elements, n_replaced = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("server_ms"), pa.array(n_elements, pa.int32()),
+                     pa.array(n_replaced, pa.int32()), pa.array(document, pa.string())],
+                    ["doc_id", "server_ms", "n_elements", "n_replaced", "document"],
+                )
 
     return edit_all
 
@@ -98,11 +108,11 @@ def anonymise_documents(parsed: DataFrame, ip_ranges: DataFrame) -> DataFrame:
 
     Columns: doc_id, server_ms, n_elements, n_replaced, document."""
     good = parsed.where("is_document").select("doc_id", F.col("doc.unixTimestampUTCAtServer").alias("server_ms"), "value")
-    edit = F.pandas_udf(_document_editor(), EDITED_DDL)
-    edited = good.join(document_places(parsed, ip_ranges), "doc_id", "left").select(
-        "doc_id", "server_ms", F.inline(F.array(edit("value", "places")))
+    located = good.join(document_places(parsed, ip_ranges), "doc_id", "left").select("doc_id", "server_ms", "value", "places")
+    doc_id = good.schema["doc_id"].dataType.simpleString()
+    return located.mapInArrow(
+        _document_editor(), f"doc_id {doc_id}, server_ms bigint, n_elements int, n_replaced int, document string"
     )
-    return edited.select("doc_id", "server_ms", "n_elements", "n_replaced", "document")
 
 
 def unreadable_documents(parsed: DataFrame) -> DataFrame:
