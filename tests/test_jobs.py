@@ -80,3 +80,20 @@ def test_plans_stay_in_the_jvm_and_prune_partitions(spark, root):
     physical = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in physical
     assert "PushedFilters" in physical
+
+
+def test_all_fact_tables_come_from_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            seen.add(len(rows))
+            yield rows
+
+    record = '{"uuid": "ann", "events": {"usage": {"save": 1}}}'  # made up for the test, as is the damaged text
+    rows = [("f", 1_646_092_800_000, 0, record), ("g", 1_646_092_800_000, 0, '{"uuid": ')]
+    ddl = "file_name string, server_ms long, pos int, record string"
+    paths = etl.run_fact_etl(spark, spark.createDataFrame(rows, ddl).mapInPandas(counted, ddl), new_output_dir(spark, "one-pass"))
+    assert seen.value == 2
+    assert [r.client_id for r in spark.read.parquet(paths["usage"]).collect()] == ["ann"]
+    assert [tuple(r) for r in spark.read.parquet(paths["quarantine"]).collect()] == [("g", 0, "invalid_json", '{"uuid": ')]
