@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from usagelens.operators import elements as E
 from usagelens.plans import from_tables as Q
 from usagelens.plans import incremental as INC
@@ -67,3 +69,16 @@ def test_replaced_partitions_are_computed_once(spark, tmp_path):
     INC.replace_partitions(new, path, "part", ["a", "b"])
     assert seen.value == 1
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(3, "c"), (4, "a")]
+
+
+def test_a_text_is_parsed_once_when_it_arrives(spark, tmp_path):
+    store, out = str(tmp_path / "store"), str(tmp_path / "facts")
+    rows = spark.createDataFrame([("f", MARCH, 0, _record("ann", "save")), ("f", MARCH, 1, "{}")], DDL)
+    INC.merge_batch(spark, rows, store, out, batch=0, whole_files=False)
+    stored = spark.read.schema(INC.STORE_DDL).parquet(store)
+    assert {(r.pos, r.is_valid, r.fields.client_id) for r in stored.collect()} == {(0, True, "ann"), (1, True, None)}
+    # Another text shows that a row read before is not parsed again, and one without an answer is.
+    other = F.lit(_record("bob", "save"))
+    again = E.read_once(stored.where("pos = 0").withColumn("record", other))
+    fresh = E.read_once(stored.where("pos = 0").withColumns({"record": other, "is_valid": F.lit(None).cast("boolean"), "fields": F.lit(None).cast(E.FIELDS_DDL)}))
+    assert [r.fields.client_id for r in again.unionByName(fresh).collect()] == ["ann", "bob"]

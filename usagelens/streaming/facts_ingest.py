@@ -5,8 +5,8 @@ file's rows may be split across micro-batches.  Whether a file is damaged is
 only known once all its rows are in, so each micro-batch:
 
 1. appends its rows to an element store bucketed by file name;
-2. parses again only the files it touched, from all their rows received so
-   far, and replaces their facts and reject reports.
+2. judges again only the files it touched, from all their rows received so
+   far, and replaces their facts and reject reports.  No row is parsed twice.
 
 So a late row (a damaged element, a repeated position) corrects its own file
 and leaves the others alone.  The checkpoint makes restarts lose and repeat
