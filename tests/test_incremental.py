@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from usagelens.operators import elements as E
 from usagelens.plans import from_tables as Q
 from usagelens.plans import incremental as INC
+from usagelens.sources.tables import write_rollup
 
 DDL = "file_name string, server_ms long, pos int, record string"
 DAY = 86_400_000
@@ -82,3 +83,16 @@ def test_a_text_is_parsed_once_when_it_arrives(spark, tmp_path):
     again = E.read_once(stored.where("pos = 0").withColumn("record", other))
     fresh = E.read_once(stored.where("pos = 0").withColumns({"record": other, "is_valid": F.lit(None).cast("boolean"), "fields": F.lit(None).cast(E.FIELDS_DDL)}))
     assert [r.fields.client_id for r in again.unionByName(fresh).collect()] == ["ann", "bob"]
+
+
+def test_small_partitions_are_written_by_many_tasks(spark, tmp_path):
+    days = spark.range(40).selectExpr("date_add(DATE'2022-03-01', cast(id as int)) AS date", "id AS users")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    try:
+        INC.replace_partitions(days, str(tmp_path / "users"), "date", small=True)
+        write_rollup(days, str(tmp_path / "theme"), "users")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for table in ("users", "theme"):
+        files = [f.name for f in tmp_path.glob(f"{table}/date=*/*.parquet")]
+        assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 4
