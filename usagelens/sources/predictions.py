@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from usagelens.sources.tables import spread_small
+
 EMPTY_LABEL_TOKEN = "__empty__"
 PARTITION_COLUMNS = ["platform", "country", "type"]
 
@@ -41,7 +43,7 @@ def write_predictions(df: DataFrame, root: str) -> str:
     """Write prediction rows, replacing only the (platform, country, type) folders present."""
     encoded = df.select("date", "day", "users", "prediction", *[_encode(c) for c in PARTITION_COLUMNS])
     (
-        encoded.repartition(*PARTITION_COLUMNS)
+        spread_small(encoded, *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
