@@ -147,3 +147,12 @@ def test_a_document_is_read_whole_and_not_per_element(spark):
     plan = elements._jdf.queryExecution().optimizedPlan().toString()
     after_explode = plan.split("Generate posexplode")[0]
     assert "value#" not in after_explode and "from_json" not in after_explode
+
+
+def test_small_log_files_are_read_by_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "READ_TASKS", 2)
+    for i in range(100):
+        (tmp_path / f"{i}.json").write_text("{}")
+    parsed = documents.read_log_documents(spark, str(tmp_path))
+    assert parsed.count() == 100
+    assert parsed.select(F.spark_partition_id()).distinct().count() == 2
