@@ -149,6 +149,12 @@ def test_a_document_is_read_whole_and_not_per_element(spark):
     assert "value#" not in after_explode and "from_json" not in after_explode
 
 
+def test_only_whole_objects_are_object_texts(spark):
+    texts = [*TEXTS, '{"a": 1}, {}', '{"a": [1', '{"a": NaN}', '{"a": "\\x"}', ' {"end of text": 5} ', "[1]", '"{"']  # made up for the test
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", J.is_object_text(F.col("t")).alias("ok")).collect()
+    assert {r.t: bool(r.ok) for r in rows} == {t: strict(t) and t.lstrip().startswith("{") for t in texts}
+
+
 def test_small_log_files_are_read_by_few_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(documents, "READ_TASKS", 2)
     for i in range(100):
