@@ -269,3 +269,11 @@ def test_empty_tables(nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
     assert surrogates.replace_personal_data(nothing, "k").count() == 0
     assert toxicity.score_toxicity(nothing, nothing.select("doc_id", F.lit(1).alias("toxic"))).count() == 0
+
+
+def test_a_lexicon_remembers_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(toxicity, "KNOWN_WORDS", 10)
+    lexicon = toxicity.Lexicon({"w3": (5, 1)}, 9, 9)
+    for _ in range(2):
+        assert [i for i in range(100) if lexicon.lookup(f"w{i}")] == [3]
+        assert len(lexicon.found) <= 10

@@ -19,6 +19,7 @@ from usagelens.llm.common import read_corpus, stored
 
 TRAINING_ROWS = 20_000
 LEXICON_TERMS = 3_000
+KNOWN_WORDS = 50_000  # words whose entry is remembered; most others are rare
 STEMS = (6, 5, 4)
 NEAR = 5
 
@@ -58,7 +59,7 @@ class Lexicon:
 
     def lookup(self, word: str) -> tuple[int, int] | None:
         if word not in self.found:
-            if len(self.found) > 500_000:
+            if len(self.found) >= KNOWN_WORDS:
                 self.found.clear()
             self.found[word] = next((self.counts[t] for t in terms(word) if t in self.counts), None)
         return self.found[word]
