@@ -106,6 +106,17 @@ def test_similar_sets_share_a_key_whatever_counts_as_common():
                 assert len(np.intersect1d(keys(a, marks, 75), keys(b, marks, 75)))
 
 
+def test_keys_spread_evenly_over_buckets():
+    rng = np.random.default_rng(6)
+    sets = [np.sort(rng.integers(1, 1 << 63, size, dtype=np.uint64) * np.uint64(2)) for size in (40, 300, 1000) * 10]
+    for share in (0, 0.5, 1):
+        marks = np.packbits(rng.random(1 << 16) < share)
+        for keys_of in (jaccard_join.lane_keys, jaccard_join.token_keys):
+            keys = np.concatenate([keys_of(tokens, marks, 75) for tokens in sets])
+            held = np.bincount((keys >> np.uint64(61)).astype(np.int64), minlength=8)  # buckets are cut by the highest bits
+            assert held.max() < 1.5 * held.mean()
+
+
 def test_mixture_meets_targets_and_repeats(docs):
     rows = mixture.mix(docs).collect()
     assert sorted(rows) == sorted(mixture.mix(docs.repartition(3)).collect())
